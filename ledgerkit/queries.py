@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerkit.operators import (amount_views, balances, canonical, columns, counts, gates, supply,
-                                 topk)
+from ledgerkit.operators import (amount_views, balances, canonical, columns, counts, coverage, gates,
+                                 ingest, selection, supply, topk)
 from ledgerkit.sources.catalog import snapshot_catalog as _catalog
 from ledgerkit.sources.tables import PROJECT_TABLES, Tables
 
@@ -207,3 +207,98 @@ def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_catalog(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return _catalog(spark, {name: t.get(name) for name in PROJECT_TABLES})
+
+
+# ----------------------------------------------------------- selection and coverage
+
+def _events(t: Tables) -> DataFrame:
+    return selection.unified_events(t.transfer_logs, t.wrap_logs)
+
+
+def select_events(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return selection.select_events(t.event_sources, _events(t)) \
+        .select("source_id", "rindexer_id", "event_name", "chain_id", "block_number")
+
+
+def last_proven_block(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return coverage.last_proven_block(t.event_sources, t.coverage_segments)
+
+
+def coverage_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return coverage.coverage_verdict(t.event_sources, t.coverage_segments)
+
+
+def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return coverage.coverage_report(t.event_sources, t.coverage_segments)
+
+
+def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return coverage.coverage_gaps(t.event_sources, t.coverage_segments)
+
+
+def promotion_gate(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return coverage.promotion_gate(t.event_sources, t.coverage_segments)
+
+
+def freshness(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return coverage.freshness(t.event_sources, t.coverage_segments)
+
+
+def attach_boundary_headers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return coverage.attach_boundary_headers(t.coverage_segments, t.block_headers)
+
+
+def segment_row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return coverage.segment_row_count_audit(t.event_sources, t.coverage_segments, _events(t))
+
+
+def classify_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ingest.classify_coverage(t.event_sources, t.sync_cursors, _events(t))
+
+
+def rollup_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.rollup_coverage(classify_coverage(spark, folder))
+
+
+# ----------------------------------------------------------- ingest planning
+
+def finality_filter(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ingest.finality_filter(t.event_sources, t.networks, t.head_observations)
+
+
+def plan_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ingest.plan_jobs(t.event_sources, t.networks, t.coverage_segments, t.head_observations)
+
+
+def head_lag(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ingest.head_lag(t.event_sources, t.networks, t.coverage_segments, t.head_observations)
+
+
+def record_segment(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ingest.record_segments(t.event_sources, t.networks, t.coverage_segments,
+                                  t.head_observations, _events(t), t.block_headers)
+
+
+def bounded_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ingest.bounded_ingest_rows(t.event_sources, t.networks, t.coverage_segments,
+                                      t.head_observations, _events(t), t.block_headers)
+
+
+def snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return ingest.snapshot_gate(t.event_sources, t.coverage_segments, _events(t))
