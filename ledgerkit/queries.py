@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.operators import (amount_views, balances, canonical, columns, counts, coverage, gates,
-                                 ingest, selection, supply, topk)
+                                 ingest, release, selection, supply, topk)
 from ledgerkit.sources.catalog import snapshot_catalog as _catalog
 from ledgerkit.sources.tables import PROJECT_TABLES, Tables
 
@@ -302,3 +302,29 @@ def bounded_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return ingest.snapshot_gate(t.event_sources, t.coverage_segments, _events(t))
+
+
+# ----------------------------------------------------------- releases
+
+def verify_release_files(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return release.verify_release_files(t.release_entries, t.stored_objects)
+
+
+def import_release(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return release.import_release(t.release_entries, t.stored_objects)
+
+
+def release_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return release.release_manifest(_t(spark, folder).release_entries)
+
+
+def content_digest(spark: SparkSession, folder: str) -> DataFrame:
+    return release.content_digest(_t(spark, folder).release_entries)
+
+
+def dataset_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return release.dataset_fingerprint(t.transfer_logs, "transfer_logs") \
+        .unionByName(release.dataset_fingerprint(t.wrap_logs, "wrap_logs"))
