@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.operators import (amount_views, balances, canonical, columns, counts, coverage, gates,
                                  ingest, release, selection, supply, topk)
+from ledgerkit.plans import batch, models, projects
+from ledgerkit.session import scratch_path
+from ledgerkit.sources import catalog
 from ledgerkit.sources.catalog import snapshot_catalog as _catalog
 from ledgerkit.sources.tables import PROJECT_TABLES, Tables
 
@@ -328,3 +331,66 @@ def dataset_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return release.dataset_fingerprint(t.transfer_logs, "transfer_logs") \
         .unionByName(release.dataset_fingerprint(t.wrap_logs, "wrap_logs"))
+
+
+# ----------------------------------------------------------- models, policies, batches
+
+def _context(spark: SparkSession, folder: str) -> projects.ProjectContext:
+    t = _t(spark, folder)
+    return projects.ProjectContext(spark, t.project_queries, t.event_sources, t.coverage_segments,
+                                   _events(t))
+
+
+def model_order(spark: SparkSession, folder: str) -> DataFrame:
+    return models.model_order(_t(spark, folder).project_queries)
+
+
+def model_materialise(spark: SparkSession, folder: str) -> DataFrame:
+    return projects.materialise_report(_context(spark, folder), scratch_path(spark, "models"))
+
+
+def query_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return projects.batch_report(_context(spark, folder), scratch_path(spark, "batch"))
+
+
+def sql_admission(spark: SparkSession, folder: str) -> DataFrame:
+    return projects.admission_report(_context(spark, folder))
+
+
+def amount_order_guard(spark: SparkSession, folder: str) -> DataFrame:
+    return projects.order_guard_report(_context(spark, folder), scratch_path(spark, "guard"))
+
+
+def result_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return projects.write_results(_context(spark, folder), scratch_path(spark, "results"))
+
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    return projects.export_csv(_context(spark, folder), scratch_path(spark, "csv"))
+
+
+def release_build(spark: SparkSession, folder: str) -> DataFrame:
+    return projects.build_releases(_context(spark, folder), scratch_path(spark, "releases"))
+
+
+def amount_columns_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.amount_columns_catalog(_t(spark, folder).project_queries)
+
+
+EXPECTED_COLUMNS = ["rindexer_id", "contract_address", "from_address", "to_address", "value",
+                    "tx_hash", "block_number", "block_timestamp", "block_hash", "network",
+                    "tx_index", "log_index", "chain_id"]
+
+
+def assert_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    checks = [("transfer_logs", t.transfer_logs, 1000, EXPECTED_COLUMNS),
+              ("wrap_logs", t.wrap_logs, 1000, EXPECTED_COLUMNS)]
+    return catalog.assert_datasets(checks)
+
+
+def bounded_result(spark: SparkSession, folder: str) -> DataFrame:
+    results = {"event_count": event_count(spark, folder),
+               "top_transfers": top_transfers(spark, folder),
+               "address_net_flow": address_net_flow(spark, folder)}
+    return batch.result_size_check(results, batch.DEFAULT_ROW_LIMIT)
