@@ -113,7 +113,7 @@ def gated_rows(selected: DataFrame, headers: DataFrame) -> DataFrame:
 
     A key is kept only when all its selected rows carry one lowercased block
     hash and that hash is the canonical header's; the earliest ingested
-    row supplies the value. Output: source_id, key columns, rindexer_id,
+    row supplies the value (a copy with a value before one without). Output: source_id, key columns, rindexer_id,
     value, block_hash.
     """
     canon = canonical_headers(headers).select(
@@ -126,7 +126,8 @@ def gated_rows(selected: DataFrame, headers: DataFrame) -> DataFrame:
     per_key = rows.groupBy("source_id", *EVENT_KEY).agg(
         F.count_distinct("block_hash").alias("_hashes"),
         F.min(F.when(F.col("block_hash") == F.col("_canonical"),
-                     F.struct("rindexer_id", "value", "block_hash"))).alias("_r"))
+                     F.struct("rindexer_id", F.col("value").isNull().alias("_no_value"), "value",
+                              "block_hash"))).alias("_r"))
     return per_key.where((F.col("_hashes") == 1) & F.col("_r").isNotNull()) \
         .select("source_id", *EVENT_KEY, "_r.rindexer_id", "_r.value", "_r.block_hash")
 

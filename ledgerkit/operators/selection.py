@@ -111,15 +111,17 @@ def select_events(sources: DataFrame, events: DataFrame) -> DataFrame:
     return joined.where(wanted).drop("_contract", "_i1", "_i2", "_i3", "upper_block")
 
 
-SELECT_EVENTS_SQL = """
+SELECTED_ROWS_SQL = """
 WITH ev AS (
-  SELECT rindexer_id, 'Transfer' AS event_name, chain_id, contract_address, block_number,
-         from_address AS a1, to_address AS a2, NULL::VARCHAR AS a3 FROM transfer_logs
+  SELECT rindexer_id, 'Transfer' AS event_name, chain_id, contract_address, block_number, tx_hash,
+         log_index, block_hash, value, from_address AS a1, to_address AS a2, NULL::VARCHAR AS a3
+  FROM transfer_logs
   UNION ALL
-  SELECT rindexer_id, event_name, chain_id, contract_address, block_number, account, NULL, NULL
+  SELECT rindexer_id, event_name, chain_id, contract_address, block_number, tx_hash, log_index,
+         block_hash, wad, account, NULL, NULL
   FROM wrap_logs),
 src AS (
-  SELECT s.source_id, s.chain_id, s.start_block,
+  SELECT s.source_id, s.chain_id, s.start_block, s.end_mode, s.end_block,
          CASE WHEN s.end_mode = 'pinned' THEN s.end_block END AS upper_block,
          list_transform(s.indexed_1, lambda x: lower(x)) AS i1,
          list_transform(s.indexed_2, lambda x: lower(x)) AS i2,
@@ -129,7 +131,7 @@ src AS (
         FROM event_sources) a,
        (SELECT source_id, unnest(list_distinct(events)) AS ev FROM event_sources) e
   WHERE a.source_id = s.source_id AND e.source_id = s.source_id)
-SELECT src.source_id, ev.rindexer_id, ev.event_name, ev.chain_id, ev.block_number
+SELECT src.source_id, src.end_mode, ev.*
 FROM ev JOIN src ON ev.chain_id = src.chain_id AND lower(ev.contract_address) = src.addr
  AND ev.event_name = src.ev
 WHERE ev.block_number >= src.start_block
@@ -138,3 +140,7 @@ WHERE ev.block_number >= src.start_block
   AND (src.i2 IS NULL OR coalesce(list_contains(src.i2, lower(ev.a2)), false))
   AND (src.i3 IS NULL OR coalesce(list_contains(src.i3, lower(ev.a3)), false))
 """
+
+SELECT_EVENTS_SQL = f"""
+SELECT source_id, rindexer_id, event_name, chain_id, block_number FROM ({SELECTED_ROWS_SQL})
+"""

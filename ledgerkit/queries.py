@@ -16,7 +16,8 @@ from ledgerkit.plans import batch, models, projects
 from ledgerkit.session import scratch_path
 from ledgerkit.sources import catalog
 from ledgerkit.sources.catalog import snapshot_catalog as _catalog
-from ledgerkit.sources.tables import PROJECT_TABLES, Tables
+from ledgerkit.sources.tables import PROJECT_TABLES, Tables, table_path
+from ledgerkit.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -394,3 +395,39 @@ def bounded_result(spark: SparkSession, folder: str) -> DataFrame:
                "top_transfers": top_transfers(spark, folder),
                "address_net_flow": address_net_flow(spark, folder)}
     return batch.result_size_check(results, batch.DEFAULT_ROW_LIMIT)
+
+
+# ----------------------------------------------------------- streams
+
+def stream_idempotent_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the transfer stream, then replay all of it once more."""
+    work = scratch_path(spark, "append")
+    path = table_path(folder, "transfer_logs")
+    streams.idempotent_append(spark, path, f"{work}/store", f"{work}/checkpoint")
+    streams.idempotent_append(spark, path, f"{work}/store", f"{work}/checkpoint-replay")
+    return streams.appended_events(spark, f"{work}/store")
+
+
+def stream_daily_flow(spark: SparkSession, folder: str) -> DataFrame:
+    work = scratch_path(spark, "daily")
+    streams.stream_daily_flow(spark, table_path(folder, "transfer_logs"),
+                              _t(spark, folder).block_headers, f"{work}/store", f"{work}/checkpoint")
+    return streams.daily_flow_state(spark, f"{work}/store")
+
+
+def stream_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    work = scratch_path(spark, "backfill")
+    streams.backfill(spark, t.event_sources, table_path(folder, "transfer_logs"),
+                     table_path(folder, "wrap_logs"), t.block_headers, work)
+    return streams.backfilled_events(spark, work)
+
+
+def stream_follow_finalized(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    work = scratch_path(spark, "follow")
+    streams.follow_finalized(spark, t.event_sources, t.networks, t.coverage_segments,
+                             table_path(folder, "head_observations"),
+                             table_path(folder, "transfer_logs"), table_path(folder, "wrap_logs"),
+                             t.block_headers, work)
+    return streams.followed_events(spark, work)
