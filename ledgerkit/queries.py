@@ -431,3 +431,7 @@ def stream_follow_finalized(spark: SparkSession, folder: str) -> DataFrame:
                              table_path(folder, "transfer_logs"), table_path(folder, "wrap_logs"),
                              t.block_headers, work)
     return streams.followed_events(spark, work)
+
+
+def flow_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return balances.flow_ledger(_t(spark, folder).wrap_logs)
