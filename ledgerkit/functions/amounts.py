@@ -328,3 +328,56 @@ def amount_to_double(canon, decimals: int) -> Column:
         value = whole + rest / F.lit(10.0 ** decimals)
     return F.when(_col(canon).isNull(), F.lit(None).cast("double")) \
         .when(negative, -value).otherwise(value)
+
+
+# ---------------------------------------------------------------- staged text
+#
+# ``limbs_to_text`` reuses intermediate values several times; as one Column
+# tree it grows large and slows analysis and code generation. The DataFrame
+# helpers below compute the same result in three small projections, each
+# referring to the previous one's columns. Spark does not merge projections
+# when that would copy non-trivial expressions, so every step is evaluated
+# once per row.
+
+def limb_sums(canon, prefix: str) -> list[Column]:
+    """Aggregate expressions: the limb sums of ``canon`` as ``<prefix>_h/_m/_l``
+    (0 when there are no values)."""
+    return to_limbs(canon).sum().coalesce_zero().alias(prefix)
+
+
+def with_limb_difference(df, left: str, right: str, prefix: str):
+    """Add ``<prefix>_*`` = ``<left>_*`` - ``<right>_*`` (limb by limb)."""
+    return df.select("*", *(limbs_of(left) - limbs_of(right)).alias(prefix))
+
+
+def with_limb_text(df, prefix: str, name: str, drop: bool = True):
+    """Add column ``name``: the exact integer text of limbs ``<prefix>_*``."""
+    base = F.lit(str(10 ** LIMB_DIGITS)).cast(LIMB_TYPE)
+    h, m, low = (F.col(f"{prefix}_{p}") for p in "hml")
+    tmp = [f"_{prefix}_{t}" for t in ("lo", "mi_in", "mi", "hi")]
+    step1 = df.select("*", F.pmod(low, base).cast(LIMB_TYPE).alias(tmp[0]),
+                      (m + ((low - F.pmod(low, base)) / base).cast(LIMB_TYPE)).cast(LIMB_TYPE)
+                      .alias(tmp[1]))
+    mid_in = F.col(tmp[1])
+    step2 = step1.select("*", F.pmod(mid_in, base).cast(LIMB_TYPE).alias(tmp[2]),
+                         (h + ((mid_in - F.pmod(mid_in, base)) / base).cast(LIMB_TYPE))
+                         .cast(LIMB_TYPE).alias(tmp[3]))
+    lo, mi, hi = F.col(tmp[0]), F.col(tmp[2]), F.col(tmp[3])
+    negative = hi < 0
+    low_zero = lo == 0
+    both_zero = low_zero & (mi == 0)
+    n_high = F.when(both_zero, -hi).otherwise(-hi - 1)
+    n_mid = F.when(both_zero, F.lit(0)).when(low_zero, base - mi).otherwise(base - mi - 1)
+    n_low = F.when(low_zero, F.lit(0)).otherwise(base - lo)
+
+    def digits(a: Column, b: Column, c: Column) -> Column:
+        return F.concat(a.cast(LIMB_TYPE).cast("string"),
+                        F.lpad(b.cast(LIMB_TYPE).cast("string"), LIMB_DIGITS, "0"),
+                        F.lpad(c.cast(LIMB_TYPE).cast("string"), LIMB_DIGITS, "0"))
+
+    text = F.when(negative, F.concat(F.lit("-"), digits(n_high, n_mid, n_low))) \
+        .otherwise(digits(hi, mi, lo))
+    out = step2.withColumn(name, F.regexp_replace(text, "^(-?)0+(?=[0-9])", "$1")).drop(*tmp)
+    if drop:
+        out = out.drop(f"{prefix}_h", f"{prefix}_m", f"{prefix}_l")
+    return out

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.amounts import LIMB_TYPE, Limbs, limbs_of, limbs_to_text
+from ledgerkit.functions.amounts import LIMB_TYPE, Limbs, limbs_of, with_limb_text
 from ledgerkit.session import checkpoint_dir
 
 # Partition-level rows are at most one per output partition (times chains
@@ -76,6 +76,6 @@ def with_running_sum(df: DataFrame, group: str, order: list[Column], limbs: Limb
     running = v.sum().over(local)
     with_local = tagged.select("*", *running.alias("_r"))
     joined = with_local.join(_maybe_broadcast(offsets, n_rows), ["_pid", group])
-    total = limbs_of("_r") + limbs_of("_o")
-    return (joined.withColumn(name, limbs_to_text(total))
+    total = joined.select("*", *(limbs_of("_r") + limbs_of("_o")).alias("_t"))
+    return (with_limb_text(total, "_t", name)
             .drop("_pid", "_local", *[f"_{s}_{p}" for s in ("v", "r", "o") for p in "hml"]))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.amounts import (Limbs, LIMB_TYPE, limbs_of, limbs_to_text, sum_amount,
-                                         to_limbs)
+from ledgerkit.functions.amounts import (Limbs, LIMB_TYPE, limb_sums, to_limbs,
+                                         with_limb_difference, with_limb_text)
 from ledgerkit.functions.timefmt import utc_day
 from ledgerkit.operators.canonical import HOT_FLOWS_SQL, hot_token_flows
 from ledgerkit.operators.ordering import with_running_sum
@@ -24,21 +24,22 @@ def _side(flag: str):
 def total_minted(transfers: DataFrame, headers: DataFrame) -> DataFrame:
     """Per chain with a mint: exact total minted of the hot token."""
     flows = hot_token_flows(transfers, headers).where("is_mint")
-    return flows.groupBy("chain_id").agg(sum_amount("amount").alias("minted"))
+    return with_limb_text(flows.groupBy("chain_id").agg(*limb_sums("amount", "m")), "m", "minted")
 
 
 def total_burned(transfers: DataFrame, headers: DataFrame) -> DataFrame:
     """Per chain with a burn: exact total burned of the hot token."""
     flows = hot_token_flows(transfers, headers).where("is_burn")
-    return flows.groupBy("chain_id").agg(sum_amount("amount").alias("burned"))
+    return with_limb_text(flows.groupBy("chain_id").agg(*limb_sums("amount", "b")), "b", "burned")
 
 
 def net_change(transfers: DataFrame, headers: DataFrame) -> DataFrame:
     """Per chain with a mint or burn: minted minus burned, exact and signed."""
     flows = hot_token_flows(transfers, headers)
-    minted = to_limbs(_side("is_mint")).sum().coalesce_zero()
-    burned = to_limbs(_side("is_burn")).sum().coalesce_zero()
-    return flows.groupBy("chain_id").agg(limbs_to_text(minted - burned).alias("net_change"))
+    sums = flows.groupBy("chain_id").agg(*limb_sums(_side("is_mint"), "m"),
+                                         *limb_sums(_side("is_burn"), "b"))
+    net = with_limb_difference(sums, "m", "b", "d").drop(*[f"{x}_{p}" for x in "mb" for p in "hml"])
+    return with_limb_text(net, "d", "net_change")
 
 
 def daily_flow(transfers: DataFrame, headers: DataFrame) -> DataFrame:
@@ -47,11 +48,12 @@ def daily_flow(transfers: DataFrame, headers: DataFrame) -> DataFrame:
     Invalid amounts are skipped in the sums but counted as events.
     """
     flows = hot_token_flows(transfers, headers).withColumn("day", utc_day("block_timestamp"))
-    return flows.groupBy("chain_id", "day").agg(
-        sum_amount(_side("is_mint")).alias("minted"),
-        sum_amount(_side("is_burn")).alias("burned"),
+    sums = flows.groupBy("chain_id", "day").agg(
+        *limb_sums(_side("is_mint"), "m"), *limb_sums(_side("is_burn"), "b"),
         F.count(F.when(F.col("is_mint"), 1)).alias("mint_events"),
         F.count(F.when(F.col("is_burn"), 1)).alias("burn_events"))
+    out = with_limb_text(with_limb_text(sums, "m", "minted"), "b", "burned")
+    return out.select("chain_id", "day", "minted", "burned", "mint_events", "burn_events")
 
 
 def daily_events(transfers: DataFrame, headers: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def cumulative_net(transfers: DataFrame, headers: DataFrame) -> DataFrame:
     upto = Window.partitionBy("chain_id").orderBy("day") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = Limbs(*[F.sum(F.col(f"d_{p}")).over(upto).cast(LIMB_TYPE) for p in "hml"])
-    return daily.select("chain_id", "day", limbs_to_text(running).alias("cumulative_net"))
+    return with_limb_text(daily.select("chain_id", "day", *running.alias("c")), "c", "cumulative_net")
 
 
 def running_total(transfers: DataFrame, headers: DataFrame) -> DataFrame:
