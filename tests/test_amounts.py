@@ -94,3 +94,19 @@ def test_wider_than_78_digits_is_refused(spark):
     df = spark.createDataFrame([("1" * 79,)], "v string")
     with pytest.raises(Exception):
         df.select(A.sort_key(F.col("v"))).collect()
+
+
+def test_sql_sort_key_matches_column_expression(spark):
+    from ledgerkit.functions.sql import register_sql_functions
+    register_sql_functions(spark)
+    spark.createDataFrame([(v,) for v in EDGE], "value string").createOrReplaceTempView("edge")
+    rows = spark.sql("SELECT value FROM (SELECT value, amount_sort_key(value) AS k FROM edge) "
+                     "ORDER BY k").collect()
+    assert [int(r.value) for r in rows] == sorted(int(v) for v in EDGE)
+
+
+def test_jdbc_options_are_partitioned_and_exact():
+    from ledgerkit.sources.jdbc import jdbc_options
+    opts = jdbc_options("jdbc:postgresql://db/x", "transfers", 100, 199, 4)
+    assert (opts["partitionColumn"], opts["lowerBound"], opts["upperBound"]) == ("block_number", "100", "200")
+    assert "value STRING" in opts["customSchema"]
