@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.hexutil import normalise_hex
-from ledgerkit.operators.canonical import EVENT_KEY, canonical_headers
+from ledgerkit.operators.canonical import CANONICAL_HEADERS_SQL, EVENT_KEY, canonical_headers
 from ledgerkit.operators.coverage import WALK_SQL, proven_state
-from ledgerkit.operators.selection import select_events
+from ledgerkit.operators.selection import SELECTED_ROWS_SQL, select_events
 
 DEFAULT_BLOCK_BUDGET = 100_000
 
@@ -376,3 +376,149 @@ FROM q
 
 HEAD_LAG_SQL = HEAD_LAG_SQL.format(walk=WALK_SQL, heads=_HEADS_SQL)
 PLAN_JOBS_SQL = PLAN_JOBS_SQL.format(walk=WALK_SQL, heads=_HEADS_SQL)
+
+
+def run_bounded_ingest(spark, sources: DataFrame, networks: DataFrame, coverage: DataFrame,
+                       heads: DataFrame, events: DataFrame, headers: DataFrame, store: str):
+    """One plan-and-apply run per source against an event store.
+
+    Coverage is the given segments plus those this store already recorded,
+    so a rerun resumes at proven + 1. Rows of the planned job are written to
+    ``<store>/events`` by (source_id, job_start) with dynamic overwrite, so
+    replaying a run rewrites its own partitions; then accepted segments are
+    appended to ``<store>/coverage`` (after the data they prove). Returns
+    (rows of this run, segments with accepted flags, finality refusals).
+    """
+    root = store.rstrip("/")
+    try:
+        recorded = spark.read.parquet(f"{root}/coverage").select(*coverage.columns)
+        current = coverage.unionByName(recorded)
+    except Exception:
+        current = coverage
+    targets = _ingest_targets(sources, networks, current, heads) \
+        .withColumnRenamed("job_start", "range_lo").withColumnRenamed("job_end", "range_hi")
+    selected = select_events(targets, events)
+    rows = gated_rows(selected, headers).join(
+        targets.select("source_id", F.col("range_lo").alias("job_start")), "source_id")
+    rows.select("source_id", "job_start", *EVENT_KEY, "value", "rindexer_id") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("source_id", "job_start").parquet(f"{root}/events")
+    segments = record_segments(sources, networks, current, heads, events, headers)
+    append_accepted_segments(segments, sources, f"{root}/coverage")
+    refusals = finality_filter(sources, networks, heads).where(F.col("verdict") != "ok")
+    written = spark.read.parquet(f"{root}/events").join(
+        targets.select("source_id", F.col("range_lo").alias("job_start")), ["source_id", "job_start"],
+        "left_semi")
+    return written.select("source_id", *EVENT_KEY, "value"), segments, refusals
+
+
+
+def gated_sql(selected: str) -> str:
+    """DuckDB reference SQL of ``gated_rows`` over a selected-rows query."""
+    return f"""
+WITH sel AS ({selected}),
+canon AS ({CANONICAL_HEADERS_SQL}),
+k AS (
+  SELECT sel.source_id, sel.chain_id, lower(sel.contract_address) AS contract_address,
+         sel.block_number, lower(sel.tx_hash) AS tx_hash, sel.log_index, sel.value, sel.rindexer_id,
+         lower(sel.block_hash) = canon.block_hash AS on_canonical,
+         count(DISTINCT lower(sel.block_hash)) OVER key AS n_hashes,
+         row_number() OVER (PARTITION BY sel.source_id, sel.chain_id, lower(sel.contract_address),
+                            sel.block_number, lower(sel.tx_hash), sel.log_index
+                            ORDER BY (lower(sel.block_hash) = canon.block_hash) IS NOT TRUE,
+                                     sel.rindexer_id, sel.value IS NULL, sel.value) AS rn
+  FROM sel LEFT JOIN canon ON canon.chain_id = sel.chain_id AND canon.block_number = sel.block_number
+  WINDOW key AS (PARTITION BY sel.source_id, sel.chain_id, lower(sel.contract_address),
+                 sel.block_number, lower(sel.tx_hash), sel.log_index))
+SELECT source_id, chain_id, contract_address, block_number, tx_hash, log_index, value
+FROM k WHERE rn = 1 AND n_hashes = 1 AND on_canonical
+"""
+
+
+BOUNDED_INGEST_SQL = gated_sql(f"""
+SELECT r.* FROM ({SELECTED_ROWS_SQL}) r
+JOIN ({PLAN_JOBS_SQL}) p ON p.source_id = r.source_id
+JOIN event_sources s ON s.source_id = r.source_id
+LEFT JOIN networks n ON n.chain_id = s.chain_id
+WHERE (s.end_mode = 'pinned' OR n.finality_policy = 'finalized')
+  AND p.job_start <= p.job_end AND r.block_number BETWEEN p.job_start AND p.job_end
+""")
+
+SNAPSHOT_EXPORT_SQL = f"""
+WITH w AS ({WALK_SQL}),
+pairs AS (SELECT source_id, unnest(list_distinct(events)) AS event_name FROM event_sources),
+c AS (SELECT r.source_id, r.event_name, count(*) AS total_rows,
+             count(DISTINCT {{'a': r.chain_id, 'b': lower(r.contract_address), 'c': r.block_number,
+                             'd': lower(r.tx_hash), 'e': r.log_index}}) AS distinct_keys
+      FROM ({SELECTED_ROWS_SQL}) r JOIN w ON w.source_id = r.source_id
+      WHERE r.block_number <= w.proven_block GROUP BY 1, 2)
+SELECT p.source_id, p.event_name, coalesce(c.total_rows, 0)::BIGINT AS total_rows,
+       coalesce(c.distinct_keys, 0)::BIGINT AS distinct_keys,
+       CASE WHEN coalesce(c.total_rows, 0) = coalesce(c.distinct_keys, 0) THEN 'exported'
+            ELSE 'source_inconsistent' END AS status
+FROM pairs p LEFT JOIN c USING (source_id, event_name)
+"""
+
+CLASSIFY_COVERAGE_SQL = f"""
+WITH top AS (SELECT chain_id, max(block_number) AS top FROM (
+               SELECT chain_id, block_number FROM transfer_logs
+               UNION ALL SELECT chain_id, block_number FROM wrap_logs) GROUP BY 1),
+pairs AS (SELECT source_id, chain_id, end_mode, end_block, unnest(list_distinct(events)) AS event_name
+          FROM event_sources),
+cur AS (SELECT source_id, event_name, max(last_synced_block) AS cursor_block FROM sync_cursors
+        GROUP BY 1, 2),
+cnt AS (SELECT source_id, event_name, count(*) AS n FROM ({SELECTED_ROWS_SQL}) GROUP BY 1, 2),
+j AS (SELECT p.source_id, p.event_name, cur.cursor_block, coalesce(cnt.n, 0)::BIGINT AS row_count,
+             CASE WHEN p.end_mode = 'pinned' THEN p.end_block ELSE top.top END AS job_end
+      FROM pairs p LEFT JOIN top USING (chain_id) LEFT JOIN cur USING (source_id, event_name)
+      LEFT JOIN cnt USING (source_id, event_name))
+SELECT source_id, event_name, cursor_block, row_count,
+       CASE WHEN cursor_block IS NULL THEN 'not_indexed'
+            WHEN cursor_block < job_end THEN 'incomplete'
+            WHEN row_count = 0 THEN 'complete_empty' ELSE 'complete_with_rows' END AS status
+FROM j
+"""
+
+ROLLUP_COVERAGE_SQL = f"""
+SELECT source_id,
+       ['not_indexed', 'incomplete', 'complete_with_rows', 'complete_empty'][
+         min(CASE status WHEN 'not_indexed' THEN 1 WHEN 'incomplete' THEN 2
+                         WHEN 'complete_with_rows' THEN 3 ELSE 4 END)] AS status,
+       min(cursor_block) AS min_cursor, sum(row_count)::BIGINT AS row_count
+FROM ({CLASSIFY_COVERAGE_SQL}) GROUP BY source_id
+"""
+
+_DISTINCT_SEGMENTS_SQL = """
+SELECT source_id, chain_id, start_block, end_block, sh, eh, ph,
+       arg_max(row_count, (indexed_at, status, row_count, end_block_timestamp)) AS row_count,
+       max(indexed_at) AS indexed_at
+FROM (SELECT *, lower(start_block_hash) AS sh, lower(end_block_hash) AS eh,
+             lower(start_block_parent_hash) AS ph FROM coverage_segments)
+GROUP BY 1, 2, 3, 4, 5, 6, 7
+"""
+
+ATTACH_BOUNDARY_HEADERS_SQL = f"""
+WITH s AS ({_DISTINCT_SEGMENTS_SQL}), c AS ({CANONICAL_HEADERS_SQL})
+SELECT s.source_id, s.start_block, s.end_block, p.block_hash = s.ph AS parent_hash_ok,
+       a.block_hash = s.sh AS start_hash_ok, e.block_hash = s.eh AS end_hash_ok,
+       ((p.block_hash IS NULL)::INT + (a.block_hash IS NULL)::INT + (e.block_hash IS NULL)::INT)::INT
+         AS missing_headers,
+       e.block_timestamp AS end_timestamp
+FROM s LEFT JOIN c p ON p.chain_id = s.chain_id AND p.block_number = s.start_block - 1
+LEFT JOIN c a ON a.chain_id = s.chain_id AND a.block_number = s.start_block
+LEFT JOIN c e ON e.chain_id = s.chain_id AND e.block_number = s.end_block
+"""
+
+SEGMENT_ROW_COUNT_AUDIT_SQL = f"""
+WITH s AS ({_DISTINCT_SEGMENTS_SQL}),
+k AS (SELECT DISTINCT source_id, chain_id, lower(contract_address) AS c, block_number,
+             lower(tx_hash) AS t, log_index FROM ({SELECTED_ROWS_SQL})),
+a AS (SELECT s.source_id, s.start_block, s.end_block, count(k.block_number) AS actual
+      FROM s LEFT JOIN k ON k.source_id = s.source_id
+       AND k.block_number BETWEEN s.start_block AND s.end_block
+      GROUP BY s.source_id, s.start_block, s.end_block, s.sh, s.eh, s.ph)
+SELECT s.source_id, s.start_block, s.end_block, s.row_count AS recorded, a.actual::BIGINT AS actual,
+       s.row_count = a.actual AS matches
+FROM s JOIN a ON a.source_id = s.source_id AND a.start_block = s.start_block
+ AND a.end_block = s.end_block
+"""

@@ -9,6 +9,7 @@ They are the entry points a scheduler or notebook calls; the logic lives in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerkit.operators import (amount_views, balances, canonical, columns, counts, coverage, gates,
                                  ingest, release, selection, supply, topk)
@@ -138,8 +139,12 @@ def largest_deposits(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------- events and gates
 
 def canonical_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean transfer events, written by chain and block range and read back."""
     t = _t(spark, folder)
-    return canonical.canonical_events(t.transfer_logs, t.block_headers)
+    path = scratch_path(spark, "canonical-events")
+    canonical.write_canonical_events(canonical.canonical_events(t.transfer_logs, t.block_headers), path)
+    stored = spark.read.parquet(path).withColumn("chain_id", F.col("chain_id").cast("int"))
+    return stored.select(*canonical.CANONICAL_COLUMNS)
 
 
 def event_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,14 +303,22 @@ def record_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bounded_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """One plan-and-apply run per source; returns the rows it appended."""
     t = _t(spark, folder)
-    return ingest.bounded_ingest_rows(t.event_sources, t.networks, t.coverage_segments,
-                                      t.head_observations, _events(t), t.block_headers)
+    rows, _, _ = ingest.run_bounded_ingest(
+        spark, t.event_sources, t.networks, t.coverage_segments, t.head_observations, _events(t),
+        t.block_headers, scratch_path(spark, "bounded-ingest"))
+    return rows
 
 
 def snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Gate every (source, event) and write the snapshots that pass."""
     t = _t(spark, folder)
-    return ingest.snapshot_gate(t.event_sources, t.coverage_segments, _events(t))
+    events = _events(t)
+    gate = ingest.snapshot_gate(t.event_sources, t.coverage_segments, events)
+    written = ingest.export_snapshots(t.event_sources, t.coverage_segments, events, gate,
+                                      scratch_path(spark, "snapshots"))
+    return written.select("source_id", "event_name", "total_rows", "distinct_keys", "status")
 
 
 # ----------------------------------------------------------- releases
