@@ -448,3 +448,13 @@ def stream_follow_finalized(spark: SparkSession, folder: str) -> DataFrame:
 
 def flow_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return balances.flow_ledger(_t(spark, folder).wrap_logs)
+
+
+def supply_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return balances.supply_reconciliation(t.transfer_logs, t.block_headers)
+
+
+def token_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return balances.token_daily_volume(t.transfer_logs, t.block_headers)
