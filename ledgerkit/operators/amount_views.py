@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions import amounts as A
 from ledgerkit.functions.hexutil import short_hex
-from ledgerkit.operators.canonical import canonical_amount_sql, canonical_events, hot_token
+from ledgerkit.operators.canonical import canonical_amount_sql, canonical_events, only_hot_token
 from ledgerkit.operators.ordering import with_global_position
 
 
@@ -80,8 +80,7 @@ def sort_key_mismatches(df: DataFrame, amount: str = "amount",
 def order_by_amount(transfers: DataFrame, headers: DataFrame) -> DataFrame:
     """All canonical transfers of the hot token with their position in
     ascending numeric order of the amount, invalid amounts last."""
-    events = canonical_events(transfers, headers) \
-        .join(F.broadcast(hot_token(transfers)), "contract_address") \
+    events = canonical_events(only_hot_token(transfers), headers) \
         .select("chain_id", "block_number", "tx_hash", "log_index",
                 A.parse_amount("value").alias("amount"))
     order = [A.sort_key("amount").asc_nulls_last(), F.col("chain_id"), F.col("block_number"),

@@ -118,6 +118,18 @@ def hot_token(transfers: DataFrame) -> DataFrame:
         .limit(1).select("contract_address")
 
 
+def only_hot_token(transfers: DataFrame) -> DataFrame:
+    """Transfer rows of the hot token only.
+
+    The contract is part of the event key, so filtering before
+    canonicalisation keeps exactly the same events while the key shuffle
+    carries only the hot token's rows. The filter side is one row.
+    """
+    hot = F.broadcast(hot_token(transfers).withColumnRenamed("contract_address", "_hot"))
+    return transfers.join(hot, normalise_hex(transfers["contract_address"]) == F.col("_hot"),
+                          "left_semi")
+
+
 def hot_token_flows(transfers: DataFrame, headers: DataFrame,
                     extra: tuple[str, ...] = ()) -> DataFrame:
     """Canonical events of the hot token with mint and burn flags.
@@ -126,9 +138,7 @@ def hot_token_flows(transfers: DataFrame, headers: DataFrame,
     NULL), ``is_mint`` (from the zero address) and ``is_burn`` (to the zero
     address). A transfer from and to the zero address is both.
     """
-    events = canonical_events(transfers, headers, extra)
-    hot = F.broadcast(hot_token(transfers))  # exactly one row
-    token = events.join(hot, "contract_address")
+    token = canonical_events(only_hot_token(transfers), headers, extra)
     return (token
             .withColumn("amount", parse_amount("value"))
             .withColumn("is_mint", F.col("from_address") == ZERO_ADDRESS)
