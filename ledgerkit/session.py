@@ -8,8 +8,8 @@ query text can only read registered datasets.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Events are joined to canonical headers on (block hash, chain, block) and
+    # then grouped by event key. Letting the join reuse the headers'
+    # (chain, block) partitioning shuffles the event table once instead of
+    # twice; every big join in the package has block-level or finer keys in
+    # the reused partitioning.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
@@ -78,13 +84,5 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint folder for a job's own output."""
     base = checkpoint_dir(spark).rstrip("/")
-    import uuid
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}
