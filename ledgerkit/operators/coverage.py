@@ -6,20 +6,22 @@ starts exactly at the source's start block, each segment starts right after
 the previous one ends, and each segment's parent hash is the previous
 segment's end hash.
 
-The walk is expressed with windows partitioned by source: ``lag`` gives each
-segment its predecessor, a running minimum of the link flag marks the
-proven prefix, and an aggregate reads off the proven end and the first
-break. Segment tables hold a few rows per source, so per-source windows
-stay small even when the event tables are huge.
+The walk is distributed: segments get a global position in walk order
+(range-partitioned sort), each segment meets its predecessor by an
+equi-join on the position, the first unlinked segment of each source is a
+grouped minimum, and the proven end is a grouped maximum over the segments
+before it. A source with a huge share of the segments is spread over many
+tasks like any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.hexutil import normalise_hex
 from ledgerkit.operators.canonical import canonical_headers
+from ledgerkit.operators.ordering import with_previous, with_running_max_before
 from ledgerkit.operators.selection import select_events
 
 SEGMENT_HASHES = ("start_block_hash", "end_block_hash", "start_block_parent_hash")
@@ -46,24 +48,27 @@ def walk_segments(sources: DataFrame, coverage: DataFrame) -> DataFrame:
     """Each source's segments in walk order with the proven-prefix flag.
 
     Order: start_block ascending, larger end_block first on equal starts,
-    then the hashes as a fixed tie-break. ``linked``: the segment extends
-    the run given that every earlier one did; ``proven``: it and every
-    earlier one did.
+    then the hashes as a fixed tie-break. ``seq`` is a global position in
+    that order; each segment meets its predecessor by an equi-join on
+    ``seq - 1``. ``linked``: the segment extends the run given that every
+    earlier one did; ``proven``: it comes before the source's first
+    unlinked segment. No step gathers a source's segments into one task.
     """
     segs = distinct_segments(coverage).drop("chain_id")
     src = sources.select("source_id", F.col("start_block").alias("_source_start"))
     rows = segs.join(src, "source_id")
-    order = Window.partitionBy("source_id").orderBy(
-        F.col("start_block"), F.col("end_block").desc(), *[F.col(c) for c in SEGMENT_HASHES])
-    prefix = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rn = F.row_number().over(order)
-    prev_end = F.lag("end_block").over(order)
-    prev_hash = F.lag("end_block_hash").over(order)
-    linked = F.when(rn == 1, F.col("start_block") == F.col("_source_start")).otherwise(
-        (F.col("start_block") == prev_end + 1) & (F.col("start_block_parent_hash") == prev_hash))
-    walked = rows.withColumn("seq", rn).withColumn("linked", linked) \
-        .withColumn("prev_end", prev_end)
-    return walked.withColumn("proven", F.min(F.col("linked").cast("int")).over(prefix) == 1)
+    order = [F.col("source_id"), F.col("start_block"), F.col("end_block").desc(),
+             *[F.col(c) for c in SEGMENT_HASHES]]
+    paired = with_previous(rows, "source_id", order, ["end_block", "end_block_hash"])
+    first = F.col("prev_end_block").isNull()
+    linked = F.when(first, F.col("start_block") == F.col("_source_start")).otherwise(
+        (F.col("start_block") == F.col("prev_end_block") + 1)
+        & F.coalesce(F.col("start_block_parent_hash") == F.col("prev_end_block_hash"), F.lit(False)))
+    walked = paired.withColumn("linked", linked)
+    breaks = walked.where(~F.col("linked")).groupBy("source_id").agg(F.min("seq").alias("_break"))
+    return walked.join(breaks, "source_id", "left") \
+        .withColumn("proven", F.col("_break").isNull() | (F.col("seq") < F.col("_break"))) \
+        .drop("_break")
 
 
 def proven_state(sources: DataFrame, coverage: DataFrame) -> DataFrame:
@@ -172,9 +177,9 @@ def coverage_gaps(sources: DataFrame, coverage: DataFrame) -> DataFrame:
     sentinels = state.select("source_id", (F.col("lo") - 1).alias("s"), (F.col("lo") - 1).alias("e")) \
         .unionByName(state.select("source_id", (F.col("hi") + 1).alias("s"), (F.col("hi") + 1).alias("e")))
     pieces = clipped.unionByName(sentinels)
-    order = Window.partitionBy("source_id").orderBy("s", "e")
-    reach = F.max("e").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    gaps = pieces.withColumn("_reach", reach).where(F.col("s") > F.col("_reach") + 1)
+    reached = with_running_max_before(pieces, "source_id",
+                                      [F.col("source_id"), F.col("s"), F.col("e")], "e", "_reach")
+    gaps = reached.where(F.col("s") > F.col("_reach") + 1)
     return gaps.select("source_id", (F.col("_reach") + 1).alias("gap_start"),
                        (F.col("s") - 1).alias("gap_end")) \
         .withColumn("n_blocks", F.col("gap_end") - F.col("gap_start") + 1)

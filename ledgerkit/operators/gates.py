@@ -66,20 +66,21 @@ def reorg_conflicts(transfers: DataFrame, wraps: DataFrame) -> DataFrame:
 def reorg_free_wraps(wraps: DataFrame) -> DataFrame:
     """Wrap rows with exact copies collapsed and reorganised keys removed.
 
-    Rows are hash-partitioned by event key once; the copy collapse (per key
-    and rindexer_id) and the per-key hash count both reuse that partitioning.
+    Copies (same rindexer_id) collapse in a partial aggregation, so even a
+    key repeated a billion times leaves each map task as one row; keys whose
+    rows carry more than one block hash (smallest differs from largest) are
+    dropped with a semi-join. Among copies a row with an amount wins.
     """
     rows = keyed(wraps, "rindexer_id", "event_name", "wad")
-    by_key = rows.repartition(*EVENT_KEY)
-    once = by_key.groupBy(*EVENT_KEY, "rindexer_id").agg(
-        F.first("event_name").alias("event_name"), F.first("wad").alias("wad"),
-        F.first("block_hash").alias("block_hash"))
-    per_key = once.groupBy(*EVENT_KEY).agg(
-        F.count_distinct("block_hash").alias("_hashes"),
-        F.collect_list(F.struct("rindexer_id", "event_name", "wad")).alias("_rows"))
-    return per_key.where(F.col("_hashes") == 1) \
-        .select(*EVENT_KEY, F.explode("_rows").alias("r")) \
-        .select(*EVENT_KEY, "r.rindexer_id", "r.event_name", "r.wad")
+    pick = F.min(F.struct(F.col("wad").isNull().alias("_no_wad"), "wad", "event_name",
+                          "block_hash")).alias("r")
+    once = rows.groupBy(*EVENT_KEY, "rindexer_id").agg(pick) \
+        .select(*EVENT_KEY, "rindexer_id", "r.event_name", "r.wad", "r.block_hash")
+    single = once.groupBy(*EVENT_KEY).agg(F.min("block_hash").alias("_lo"),
+                                          F.max("block_hash").alias("_hi")) \
+        .where(F.col("_lo") == F.col("_hi")).select(*EVENT_KEY)
+    return once.join(single, list(EVENT_KEY), "left_semi") \
+        .select(*EVENT_KEY, "rindexer_id", "event_name", "wad")
 
 
 def orphaned_block_events(transfers: DataFrame, wraps: DataFrame,

@@ -12,7 +12,7 @@ the event work is the ``select_events`` join plus key-level aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.hexutil import normalise_hex
@@ -82,9 +82,11 @@ def plan_jobs(sources: DataFrame, networks: DataFrame, coverage: DataFrame,
         F.when(F.col("target_end").isNotNull(),
                F.greatest(F.lit(0), F.col("target_end") - F.col("proven_block"))).alias("blocks_remaining"))
     reaches = F.coalesce(F.col("job_end") >= F.col("target_end"), F.lit(False))
-    project = Window.partitionBy("project_id")
+    closes = planned.groupBy("project_id").agg(F.bool_and(reaches).alias("closes_range"))
     return planned.withColumn("ingest", F.coalesce(F.col("job_start") <= F.col("job_end"), F.lit(False))) \
-        .withColumn("closes_range", F.min(reaches.cast("int")).over(project) == 1)
+        .join(closes, "project_id", "left") \
+        .select("source_id", "project_id", "job_start", "job_end", "target_end", "blocks_remaining",
+                "ingest", "closes_range")
 
 
 def head_lag(sources: DataFrame, networks: DataFrame, coverage: DataFrame,

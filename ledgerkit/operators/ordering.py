@@ -79,3 +79,37 @@ def with_running_sum(df: DataFrame, group: str, order: list[Column], limbs: Limb
     total = joined.select("*", *(limbs_of("_r") + limbs_of("_o")).alias("_t"))
     return (with_limb_text(total, "_t", name)
             .drop("_pid", "_local", *[f"_{s}_{p}" for s in ("v", "r", "o") for p in "hml"]))
+
+
+def with_previous(df: DataFrame, group: str, order: list[Column], columns: list[str],
+                  pos: str = "seq") -> DataFrame:
+    """Add a global position and, per row, the given columns of the row just
+    before it in the same group (``prev_<column>``; NULL for a group's first
+    row).
+
+    The predecessor is found by an equi-join on the unique position, so
+    no group is gathered into one task whatever its size.
+    """
+    ranked = with_global_position(df, order, pos)
+    prev = ranked.select((F.col(pos) + 1).alias(pos), F.col(group).alias("_prev_group"),
+                         *[F.col(c).alias(f"_prev_{c}") for c in columns])
+    joined = ranked.join(prev, pos, "left")
+    same = F.col("_prev_group").eqNullSafe(F.col(group))
+    return joined.select(*ranked.columns, *[F.when(same, F.col(f"_prev_{c}")).alias(f"prev_{c}")
+                                            for c in columns])
+
+
+def with_running_max_before(df: DataFrame, group: str, order: list[Column], value: str,
+                            name: str) -> DataFrame:
+    """Add the largest ``value`` over all earlier rows of the same group in
+    ``order`` (NULL for the first row), spread over range partitions like
+    ``with_running_sum``."""
+    tagged = _tag_sorted(df, order)
+    part_max = tagged.groupBy("_pid", group).agg(F.max(value).alias("_pmax"))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_max.select("_pid", group, F.max("_pmax").over(earlier).alias("_off"))
+    n_rows = offsets.count()
+    local = Window.partitionBy("_pid", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    with_local = tagged.withColumn("_lmax", F.max(value).over(local))
+    joined = with_local.join(_maybe_broadcast(offsets, n_rows), ["_pid", group])
+    return joined.withColumn(name, F.greatest("_off", "_lmax")).drop("_pid", "_local", "_off", "_lmax")

@@ -118,3 +118,20 @@ def test_daily_flow_stream_equals_batch_with_many_batches(spark, sf001, workdir)
     assert len(os.listdir(f"{store}/counts")) >= 4
     got = rows_of(streams.daily_flow_state(spark, store).collect())
     assert got == rows_of(q.daily_flow(spark, sf001).collect())
+
+
+def test_previous_row_and_running_max_match_brute_force(spark):
+    from ledgerkit.operators.ordering import with_previous, with_running_max_before
+    random.seed(5)
+    data = [("hot" if random.random() < 0.6 else f"s{random.randrange(4)}", i, random.randrange(1000))
+            for i in range(2000)]
+    df = spark.createDataFrame(data, "g string, i bigint, v bigint").repartition(5)
+    order = [F.col("g"), F.col("i")]
+    prev = {(r.g, r.i): r.prev_v for r in with_previous(df, "g", order, ["v"]).collect()}
+    best = {(r.g, r.i): r.m for r in with_running_max_before(df, "g", order, "v", "m").collect()}
+    last, top = {}, {}
+    for g, i, v in sorted(data, key=lambda r: (r[0], r[1])):
+        assert prev[(g, i)] == last.get(g)
+        assert best[(g, i)] == top.get(g)
+        last[g] = v
+        top[g] = max(top.get(g, v), v)
