@@ -63,14 +63,16 @@ def finality_filter(sources: DataFrame, networks: DataFrame, heads: DataFrame) -
 
 
 def plan_jobs(sources: DataFrame, networks: DataFrame, coverage: DataFrame,
-              heads: DataFrame) -> DataFrame:
+              heads: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Next bounded job per source and whether the plan closes every range.
 
     job_start = proven + 1; job_end = min(target, job_start + budget - 1),
     or job_start - 1 when nothing is left. closes_range is true on all rows
-    of a project exactly when every source reaches its target.
+    of a project exactly when every source reaches its target. ``state`` is
+    a precomputed ``proven_state`` to reuse.
     """
-    state = proven_state(sources, coverage).join(finalized_heads(heads), "chain_id", "left")
+    state = (state if state is not None else proven_state(sources, coverage)) \
+        .join(finalized_heads(heads), "chain_id", "left")
     target = F.when(F.col("end_mode") == "pinned", F.col("end_block")).otherwise(F.col("head_block"))
     budget = F.coalesce(F.col("block_budget"), F.lit(DEFAULT_BLOCK_BUDGET))
     job_start = F.col("proven_block") + 1
@@ -100,9 +102,9 @@ def head_lag(sources: DataFrame, networks: DataFrame, coverage: DataFrame,
 
 
 def _ingest_targets(sources: DataFrame, networks: DataFrame, coverage: DataFrame,
-                    heads: DataFrame) -> DataFrame:
+                    heads: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Sources with their planned job; follow sources need a finalized policy."""
-    plan = plan_jobs(sources, networks, coverage, heads).select("source_id", "job_start", "job_end")
+    plan = plan_jobs(sources, networks, coverage, heads, state).select("source_id", "job_start", "job_end")
     policy = networks.select("chain_id", "finality_policy")
     allowed = sources.join(policy, "chain_id", "left").where(
         (F.col("end_mode") == "pinned") | (F.col("finality_policy") == "finalized")) \
@@ -154,16 +156,19 @@ def bounded_ingest_rows(sources: DataFrame, networks: DataFrame, coverage: DataF
 
 
 def record_segments(sources: DataFrame, networks: DataFrame, coverage: DataFrame,
-                    heads: DataFrame, events: DataFrame, headers: DataFrame) -> DataFrame:
+                    heads: DataFrame, events: DataFrame, headers: DataFrame,
+                    state: DataFrame | None = None) -> DataFrame:
     """The next coverage segment per source with a non-empty plan.
 
     Boundary hashes come from canonical headers of job_start - 1, job_start
     and job_end. accepted: all three exist and the segment starts the source
     or its parent hash is the proven tail's end hash.
     """
-    plan = plan_jobs(sources, networks, coverage, heads).where(F.col("job_start") <= F.col("job_end")) \
-        .select("source_id", "job_start", "job_end")
-    state = proven_state(sources, coverage).select("source_id", "chain_id", "start_block", "tail_hash")
+    if state is None:
+        state = proven_state(sources, coverage)
+    plan = plan_jobs(sources, networks, coverage, heads, state) \
+        .where(F.col("job_start") <= F.col("job_end")).select("source_id", "job_start", "job_end")
+    state = state.select("source_id", "chain_id", "start_block", "tail_hash")
     canon = canonical_headers(headers).select("chain_id", "block_number", "block_hash")
 
     def hash_at(block: Column, name: str, df: DataFrame) -> DataFrame:
@@ -397,7 +402,8 @@ def run_bounded_ingest(spark, sources: DataFrame, networks: DataFrame, coverage:
         current = coverage.unionByName(recorded)
     except Exception:
         current = coverage
-    targets = _ingest_targets(sources, networks, current, heads) \
+    state = proven_state(sources, current)
+    targets = _ingest_targets(sources, networks, current, heads, state) \
         .withColumnRenamed("job_start", "range_lo").withColumnRenamed("job_end", "range_hi")
     selected = select_events(targets, events)
     rows = gated_rows(selected, headers).join(
@@ -405,7 +411,7 @@ def run_bounded_ingest(spark, sources: DataFrame, networks: DataFrame, coverage:
     rows.select("source_id", "job_start", *EVENT_KEY, "value", "rindexer_id") \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("source_id", "job_start").parquet(f"{root}/events")
-    segments = record_segments(sources, networks, current, heads, events, headers)
+    segments = record_segments(sources, networks, current, heads, events, headers, state)
     append_accepted_segments(segments, sources, f"{root}/coverage")
     refusals = finality_filter(sources, networks, heads).where(F.col("verdict") != "ok")
     written = spark.read.parquet(f"{root}/events").join(
