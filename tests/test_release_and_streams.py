@@ -135,3 +135,25 @@ def test_previous_row_and_running_max_match_brute_force(spark):
         assert best[(g, i)] == top.get(g)
         last[g] = v
         top[g] = max(top.get(g, v), v)
+
+
+def test_backfill_restart_adds_nothing_and_jobs_fit_the_budget(spark, sf001, workdir):
+    t = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("event_sources", "block_headers")}
+    sources = t["event_sources"]
+    args = (spark, sources, f"{sf001}/transfer_logs.parquet", f"{sf001}/wrap_logs.parquet",
+            t["block_headers"], f"{workdir}/bf")
+    streams.backfill(*args)
+    first = rows_of(streams.backfilled_events(spark, f"{workdir}/bf").collect())
+    segments = spark.read.parquet(f"{workdir}/bf/coverage")
+    n_segments = segments.count()
+    streams.backfill(*args)  # restart: the stream has consumed everything, every job is recorded
+    assert rows_of(streams.backfilled_events(spark, f"{workdir}/bf").collect()) == first
+    assert spark.read.parquet(f"{workdir}/bf/coverage").count() == n_segments
+    budgets = {r.source_id: r.block_budget or 100000 for r in sources.collect()}
+    for r in segments.collect():
+        assert r.end_block - r.start_block + 1 <= budgets[r.source_id]
+    pinned = sources.where("end_mode = 'pinned'").select("source_id", "start_block", "end_block").collect()
+    for src in pinned:
+        mine = sorted((s.start_block, s.end_block) for s in segments.collect() if s.source_id == src.source_id)
+        assert mine[0][0] == src.start_block and mine[-1][1] == src.end_block
+        assert all(b[0] == a[1] + 1 for a, b in zip(mine, mine[1:]))
