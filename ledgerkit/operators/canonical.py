@@ -146,7 +146,7 @@ def hot_token_flows(transfers: DataFrame, headers: DataFrame,
             .where(F.col("is_mint") | F.col("is_burn")))
 
 
-# Reference SQL (DuckDB) shared by the oracles of the jobs in this package.
+# Reference SQL (DuckDB) shared by the tests of the jobs in this package.
 CANONICAL_HEADERS_SQL = """
 SELECT chain_id, block_number, block_hash, parent_hash, block_timestamp FROM (
   SELECT chain_id, block_number, lower(block_hash) AS block_hash, lower(parent_hash) AS parent_hash,

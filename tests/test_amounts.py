@@ -19,6 +19,7 @@ def _one(spark, values, expr):
 
 
 def test_parse_amount_canonicalises(spark):
+    # Dirty amount texts made up for the test.
     raw = [" 007 ", "-0", "abc", "0x1f", "1.234e+12", "", "-12", "12 3", None, "\t-000123 ", "+5"]
     got = _one(spark, raw, A.parse_amount)
     assert got == ["7", "0", None, None, None, None, "-12", None, None, "-123", None]
@@ -40,6 +41,7 @@ def test_sort_key_null_stays_null(spark):
 
 
 def test_exact_sums_match_python(spark):
+    # Random amounts made up for the test.
     random.seed(3)
     rows = []
     for i in range(2000):

@@ -5,6 +5,7 @@ from ledgerkit.plans.models import model_order
 
 
 def test_duplicate_key_counts(spark):
+    # Event rows made up for the test: one key twice, another once.
     rows = spark.createDataFrame(
         [(1, "0xa", 1, "0xb", "0", "0xh", "0xB"), (1, "0xa", 1, "0xb", "0", "0xh", "0xb"),
          (1, "0xA", 2, "0xc", "0", "0xh", "0xc")],
@@ -25,6 +26,7 @@ def test_distinct_keys_counts_null_members(spark):
 
 
 def _models(spark, rows):
+    """Model rows made up for the test."""
     return spark.createDataFrame(
         [(p, i, "model", "SELECT 1", deps, None, []) for p, i, deps in rows],
         "project_id string, item_id string, kind string, sql_text string, depends_on array<string>, "
