@@ -31,7 +31,6 @@ LIMB_TYPE = DecimalType(38, 0)
 ZERO_ADDRESS = "0x" + "0" * 40
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
-_EDGE_SPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 _DIGITS_UP = "0123456789"
 _DIGITS_DOWN = "9876543210"
 
@@ -42,9 +41,14 @@ def _col(c) -> Column:
 
 # ---------------------------------------------------------------- parsing
 
+# White space trimmed around raw amounts: space, tab, newline, vertical tab,
+# form feed, carriage return.
+_EDGE_CHARS = " \t\n\x0b\f\r"
+
+
 def trimmed(c) -> Column:
     """Text with leading and trailing white space removed."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(_EDGE_CHARS))
 
 
 def is_amount(c) -> Column:
@@ -56,11 +60,13 @@ def parse_amount(c) -> Column:
     """Canonical integer text, or NULL when the text is not a plain integer.
 
     Leading zeros are dropped and '-0' becomes '0', so parsing the result
-    again gives the same text.
+    again gives the same text. One pattern match per value; the rest are
+    plain trims.
     """
     t = trimmed(c)
     negative = t.startswith("-")
-    magnitude = F.regexp_replace(F.regexp_replace(t, "^-", ""), "^0+(?=[0-9])", "")
+    digits = F.ltrim(F.when(negative, F.substring(t, 2, 1 << 20)).otherwise(t), F.lit("0"))
+    magnitude = F.when(digits == "", F.lit("0")).otherwise(digits)
     canonical = F.when(negative & (magnitude != "0"), F.concat(F.lit("-"), magnitude)) \
         .otherwise(magnitude)
     return F.when(t.rlike(_INTEGER_TEXT), canonical)
