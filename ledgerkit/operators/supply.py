@@ -88,7 +88,7 @@ def running_total(transfers: DataFrame, headers: DataFrame) -> DataFrame:
     signed = to_limbs(F.when(F.col("is_mint"), amount).otherwise(zero)) \
         - to_limbs(F.when(F.col("is_burn"), amount).otherwise(zero))
     order = [F.col("chain_id"), F.col("block_number"), F.col("tx_index"),
-             F.col("log_index").cast("decimal(38,0)"), F.col("tx_hash")]
+             F.col("log_index").cast("decimal(38,0)"), F.col("tx_hash"), F.col("log_index")]
     result = with_running_sum(rows, "chain_id", order, signed)
     return result.select("chain_id", "block_number", "tx_hash", "log_index", "running")
 
@@ -125,5 +125,5 @@ RUNNING_TOTAL_SQL = _hot_flows_view(
     "SELECT chain_id, block_number, tx_hash, log_index, (sum(CASE WHEN is_mint THEN "
     "coalesce(amount, '0')::BIGNUM ELSE 0::BIGNUM END - CASE WHEN is_burn THEN "
     "coalesce(amount, '0')::BIGNUM ELSE 0::BIGNUM END) OVER (PARTITION BY chain_id ORDER BY "
-    "block_number, tx_index, log_index::DECIMAL(38,0), tx_hash ROWS BETWEEN UNBOUNDED PRECEDING "
+    "block_number, tx_index, log_index::DECIMAL(38,0), tx_hash, log_index ROWS BETWEEN UNBOUNDED PRECEDING "
     "AND CURRENT ROW))::VARCHAR AS running FROM f")

@@ -38,7 +38,7 @@ def largest_mints(transfers: DataFrame, headers: DataFrame, k: int = 15) -> Data
     mints = hot_token_flows(transfers, headers, extra=("tx_index",)) \
         .where(F.col("is_mint") & F.col("amount").isNotNull())
     order = [sort_key("amount").desc(), F.col("block_number"), F.col("tx_index"),
-             _as_int("log_index"), F.col("tx_hash")]
+             _as_int("log_index"), F.col("tx_hash"), F.col("log_index")]
     ranked = top_k(mints, ["chain_id"], order, k)
     return ranked.select("chain_id", "rank", F.col("amount").alias("value"),
                          F.col("to_address").alias("recipient"), "block_number",
@@ -65,7 +65,7 @@ def top_transfers(transfers: DataFrame, headers: DataFrame, k: int = 10) -> Data
     events = canonical_events(transfers, headers).withColumn("amount", parse_amount("value")) \
         .where(F.col("amount").isNotNull())
     order = [sort_key("amount").desc(), F.col("block_number"), F.col("tx_hash"),
-             _as_int("log_index")]
+             _as_int("log_index"), F.col("log_index")]
     ranked = top_k(events, ["chain_id", "contract_address"], order, k)
     return ranked.select("chain_id", "contract_address", "rank", F.col("amount").alias("value"),
                          "tx_hash", "block_number")
@@ -85,7 +85,7 @@ SELECT chain_id, rank::INTEGER AS rank, value, recipient, block_number, day FROM
   SELECT chain_id, amount AS value, to_address AS recipient, block_number,
          strftime(block_timestamp AT TIME ZONE 'UTC', '%Y-%m-%d') AS day,
          row_number() OVER (PARTITION BY chain_id ORDER BY amount::BIGNUM DESC, block_number,
-                            tx_index, log_index::DECIMAL(38,0), tx_hash) AS rank
+                            tx_index, log_index::DECIMAL(38,0), tx_hash, log_index) AS rank
   FROM f WHERE is_mint AND amount IS NOT NULL) WHERE rank <= 15
 """
 
@@ -103,7 +103,7 @@ TOP_TRANSFERS_SQL = f"""
 SELECT chain_id, contract_address, rank::INTEGER AS rank, value, tx_hash, block_number FROM (
   SELECT chain_id, contract_address, a AS value, tx_hash, block_number,
          row_number() OVER (PARTITION BY chain_id, contract_address ORDER BY a::BIGNUM DESC,
-                            block_number, tx_hash, log_index::DECIMAL(38,0)) AS rank
+                            block_number, tx_hash, log_index::DECIMAL(38,0), log_index) AS rank
   FROM (SELECT *, {canonical_amount_sql('value')} AS a FROM ({CANONICAL_EVENTS_SQL}))
   WHERE a IS NOT NULL) WHERE rank <= 10
 """
