@@ -357,33 +357,36 @@ def with_limb_difference(df, left: str, right: str, prefix: str):
 
 
 def with_limb_text(df, prefix: str, name: str, drop: bool = True):
-    """Add column ``name``: the exact integer text of limbs ``<prefix>_*``."""
-    base = F.lit(str(10 ** LIMB_DIGITS)).cast(LIMB_TYPE)
-    h, m, low = (F.col(f"{prefix}_{p}") for p in "hml")
-    tmp = [f"_{prefix}_{t}" for t in ("lo", "mi_in", "mi", "hi")]
-    step1 = df.select("*", F.pmod(low, base).cast(LIMB_TYPE).alias(tmp[0]),
-                      (m + ((low - F.pmod(low, base)) / base).cast(LIMB_TYPE)).cast(LIMB_TYPE)
-                      .alias(tmp[1]))
-    mid_in = F.col(tmp[1])
-    step2 = step1.select("*", F.pmod(mid_in, base).cast(LIMB_TYPE).alias(tmp[2]),
-                         (h + ((mid_in - F.pmod(mid_in, base)) / base).cast(LIMB_TYPE))
-                         .cast(LIMB_TYPE).alias(tmp[3]))
-    lo, mi, hi = F.col(tmp[0]), F.col(tmp[2]), F.col(tmp[3])
-    negative = hi < 0
-    low_zero = lo == 0
-    both_zero = low_zero & (mi == 0)
-    n_high = F.when(both_zero, -hi).otherwise(-hi - 1)
-    n_mid = F.when(both_zero, F.lit(0)).when(low_zero, base - mi).otherwise(base - mi - 1)
-    n_low = F.when(low_zero, F.lit(0)).otherwise(base - lo)
-
-    def digits(a: Column, b: Column, c: Column) -> Column:
-        return F.concat(a.cast(LIMB_TYPE).cast("string"),
-                        F.lpad(b.cast(LIMB_TYPE).cast("string"), LIMB_DIGITS, "0"),
-                        F.lpad(c.cast(LIMB_TYPE).cast("string"), LIMB_DIGITS, "0"))
+    """Add column ``name``: the exact integer text of limbs ``<prefix>_*``.
 
-    text = F.when(negative, F.concat(F.lit("-"), digits(n_high, n_mid, n_low))) \
-        .otherwise(digits(hi, mi, lo))
-    out = step2.withColumn(name, F.regexp_replace(text, "^(-?)0+(?=[0-9])", "$1")).drop(*tmp)
+    Written as SQL expressions, one parse per projection, which keeps plan
+    construction cheap when a job renders several sums.
+    """
+    base = f"CAST('{10 ** LIMB_DIGITS}' AS DECIMAL(38,0))"
+    dec = "DECIMAL(38,0)"
+    h, m, low = (f"`{prefix}_{p}`" for p in "hml")
+    lo, mi_in, mi, hi = (f"`_{prefix}_{t}`" for t in ("lo", "mi_in", "mi", "hi"))
+    step1 = df.selectExpr(
+        "*", f"CAST(pmod({low}, {base}) AS {dec}) AS {lo}",
+        f"CAST({m} + CAST(({low} - pmod({low}, {base})) / {base} AS {dec}) AS {dec}) AS {mi_in}")
+    step2 = step1.selectExpr(
+        "*", f"CAST(pmod({mi_in}, {base}) AS {dec}) AS {mi}",
+        f"CAST({h} + CAST(({mi_in} - pmod({mi_in}, {base})) / {base} AS {dec}) AS {dec}) AS {hi}")
+
+    def digits(a: str, b: str, c: str) -> str:
+        return (f"concat(CAST(CAST({a} AS {dec}) AS STRING), "
+                f"lpad(CAST(CAST({b} AS {dec}) AS STRING), {LIMB_DIGITS}, '0'), "
+                f"lpad(CAST(CAST({c} AS {dec}) AS STRING), {LIMB_DIGITS}, '0'))")
+
+    both_zero = f"({lo} = 0 AND {mi} = 0)"
+    n_high = f"CASE WHEN {both_zero} THEN -{hi} ELSE -{hi} - 1 END"
+    n_mid = (f"CASE WHEN {both_zero} THEN 0 WHEN {lo} = 0 THEN {base} - {mi} "
+             f"ELSE {base} - {mi} - 1 END")
+    n_low = f"CASE WHEN {lo} = 0 THEN 0 ELSE {base} - {lo} END"
+    text = (f"CASE WHEN {hi} < 0 THEN concat('-', {digits(n_high, n_mid, n_low)}) "
+            f"ELSE {digits(hi, mi, lo)} END")
+    out = step2.selectExpr("*", f"regexp_replace({text}, '^(-?)0+(?=[0-9])', '$1') AS `{name}`") \
+        .drop(*(t.strip("`") for t in (lo, mi_in, mi, hi)))
     if drop:
         out = out.drop(f"{prefix}_h", f"{prefix}_m", f"{prefix}_l")
     return out
