@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerkit.operators import (amount_views, balances, canonical, columns, counts, coverage, gates,
                                  ingest, release, selection, supply, topk)
 from ledgerkit.plans import batch, models, projects
-from ledgerkit.session import scratch_path
+from ledgerkit.session import apply_settings, scratch_path
 from ledgerkit.sources import catalog
 from ledgerkit.sources.catalog import snapshot_catalog as _catalog
 from ledgerkit.sources.tables import PROJECT_TABLES, Tables, table_path
@@ -22,6 +22,9 @@ from ledgerkit.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
+    # Results must not depend on the caller's session: pin UTC, ANSI and the
+    # other settings every job relies on before building any plan.
+    apply_settings(spark)
     return Tables(spark, folder)
 
 
@@ -414,6 +417,7 @@ def bounded_result(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_idempotent_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the transfer stream, then replay all of it once more."""
+    apply_settings(spark)
     work = scratch_path(spark, "append")
     path = table_path(folder, "transfer_logs")
     streams.idempotent_append(spark, path, f"{work}/store", f"{work}/checkpoint")
