@@ -63,24 +63,26 @@ def reorg_conflicts(transfers: DataFrame, wraps: DataFrame) -> DataFrame:
     return t.unionByName(w)
 
 
-def reorg_free_wraps(wraps: DataFrame) -> DataFrame:
+def reorg_free_wraps(wraps: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Wrap rows with exact copies collapsed and reorganised keys removed.
 
     Copies (same rindexer_id) collapse in a partial aggregation, so even a
     key repeated a billion times leaves each map task as one row; keys whose
     rows carry more than one block hash (smallest differs from largest) are
-    dropped with a semi-join. Among copies a row with an amount wins.
+    dropped with a semi-join. Among copies a row with an amount wins;
+    ``extra`` columns of that row are carried along.
     """
-    rows = keyed(wraps, "rindexer_id", "event_name", "wad")
+    rows = keyed(wraps, "rindexer_id", "event_name", "wad", *extra)
     pick = F.min(F.struct(F.col("wad").isNull().alias("_no_wad"), "wad", "event_name",
-                          "block_hash")).alias("r")
+                          "block_hash", *extra)).alias("r")
     once = rows.groupBy(*EVENT_KEY, "rindexer_id").agg(pick) \
-        .select(*EVENT_KEY, "rindexer_id", "r.event_name", "r.wad", "r.block_hash")
+        .select(*EVENT_KEY, "rindexer_id", "r.event_name", "r.wad", "r.block_hash",
+                *[f"r.{c}" for c in extra])
     single = once.groupBy(*EVENT_KEY).agg(F.min("block_hash").alias("_lo"),
                                           F.max("block_hash").alias("_hi")) \
         .where(F.col("_lo") == F.col("_hi")).select(*EVENT_KEY)
     return once.join(single, list(EVENT_KEY), "left_semi") \
-        .select(*EVENT_KEY, "rindexer_id", "event_name", "wad")
+        .select(*EVENT_KEY, "rindexer_id", "event_name", "wad", *extra)
 
 
 def orphaned_block_events(transfers: DataFrame, wraps: DataFrame,

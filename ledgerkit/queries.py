@@ -462,3 +462,7 @@ def supply_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def token_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return balances.token_daily_volume(t.transfer_logs, t.block_headers)
+
+
+def wrap_daily_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return balances.wrap_daily_flow(_t(spark, folder).wrap_logs)
