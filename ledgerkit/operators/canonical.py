@@ -48,22 +48,6 @@ def canonical_headers(headers: DataFrame) -> DataFrame:
                     "h.block_timestamp"))
 
 
-def with_canonical_flags(events: DataFrame, headers: DataFrame) -> DataFrame:
-    """Events left-joined to canonical hashes with two flags.
-
-    ``headed`` - the block has a header; ``on_canonical`` - the row's
-    lowercased block_hash equals the canonical hash.
-    """
-    canon = canonical_headers(headers).select(
-        "chain_id", "block_number", F.col("block_hash").alias("_canonical_hash"))
-    joined = events.join(canon, ["chain_id", "block_number"], "left")
-    return (joined
-            .withColumn("headed", F.col("_canonical_hash").isNotNull())
-            .withColumn("on_canonical", F.coalesce(
-                normalise_hex("block_hash") == F.col("_canonical_hash"), F.lit(False)))
-            .drop("_canonical_hash"))
-
-
 CANONICAL_COLUMNS = ("chain_id", "contract_address", "block_number", "tx_hash", "log_index",
                      "rindexer_id", "from_address", "to_address", "value", "block_timestamp")
 

@@ -136,25 +136,6 @@ def gated_rows(selected: DataFrame, headers: DataFrame) -> DataFrame:
         .select("source_id", *EVENT_KEY, "_r.rindexer_id", "_r.value", "_r.block_hash")
 
 
-def reorg_refusals(selected: DataFrame) -> DataFrame:
-    """(source, key) pairs whose selected rows carry two or more hashes."""
-    rows = selected.select("source_id", "chain_id",
-                           normalise_hex("contract_address").alias("contract_address"),
-                           "block_number", normalise_hex("tx_hash").alias("tx_hash"), "log_index",
-                           normalise_hex("block_hash").alias("block_hash"))
-    return rows.groupBy("source_id", *EVENT_KEY).agg(F.count_distinct("block_hash").alias("n_hashes")) \
-        .where(F.col("n_hashes") >= 2)
-
-
-def bounded_ingest_rows(sources: DataFrame, networks: DataFrame, coverage: DataFrame,
-                        heads: DataFrame, events: DataFrame, headers: DataFrame) -> DataFrame:
-    """Rows one plan-and-apply run appends: per source its next job range."""
-    targets = _ingest_targets(sources, networks, coverage, heads) \
-        .withColumnRenamed("job_start", "range_lo").withColumnRenamed("job_end", "range_hi")
-    selected = select_events(targets, events)
-    return gated_rows(selected, headers).select("source_id", *EVENT_KEY, "value")
-
-
 def record_segments(sources: DataFrame, networks: DataFrame, coverage: DataFrame,
                     heads: DataFrame, events: DataFrame, headers: DataFrame,
                     state: DataFrame | None = None) -> DataFrame:

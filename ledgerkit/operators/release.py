@@ -75,9 +75,12 @@ def imported_dataset_paths(entries: DataFrame, verdicts: DataFrame) -> DataFrame
     releases only."""
     ok = verdicts.where(F.col("status") == "imported").select("release_id")
     rows = manifest_paths(entries).join(ok, "release_id", "left_semi")
+    # A dataset is a file or a folder of part files directly below datasets/.
     return rows.where(F.col("path").startswith(F.concat(release_prefix(), F.lit("datasets/")))) \
-        .select("release_id", "project_id", "path",
-                F.regexp_extract("path", r"datasets/([^/]+?)(\.parquet)?$", 1).alias("dataset_id"))
+        .select("release_id", "project_id",
+                F.regexp_extract("path", r"^(.*?/datasets/[^/]+)", 1).alias("path"),
+                F.regexp_extract("path", r"/datasets/([^/]+?)(\.parquet)?(/|$)", 1).alias("dataset_id")) \
+        .distinct()
 
 
 def load_imported_datasets(spark: SparkSession, dataset_paths: DataFrame, root: str) -> dict[str, DataFrame]:

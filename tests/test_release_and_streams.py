@@ -157,3 +157,43 @@ def test_backfill_restart_adds_nothing_and_jobs_fit_the_budget(spark, sf001, wor
         mine = sorted((s.start_block, s.end_block) for s in segments.collect() if s.source_id == src.source_id)
         assert mine[0][0] == src.start_block and mine[-1][1] == src.end_block
         assert all(b[0] == a[1] + 1 for a, b in zip(mine, mine[1:]))
+
+
+def test_register_snapshots_reads_in_place(spark, sf001):
+    from ledgerkit.sources.tables import register_snapshots
+    names = register_snapshots(spark, {"snap_wraps": f"{sf001}/wrap_logs.parquet"})
+    assert names == ["snap_wraps"]
+    assert spark.sql("SELECT count(*) AS n FROM snap_wraps").collect()[0].n == \
+        spark.read.parquet(f"{sf001}/wrap_logs.parquet").count()
+
+
+def test_import_loads_only_verified_datasets(spark, sf001, workdir):
+    root = os.path.join(workdir, "store")
+    data = spark.read.parquet(f"{sf001}/wrap_logs.parquet")
+    for rid in ("good", "bad"):
+        data.write.parquet(os.path.join(root, "p", "releases", rid, "datasets", "wraps.parquet"))
+    listed = release.file_checksums(spark, root).where(~F.col("path").rlike(r"(_SUCCESS|/\.[^/]*)$"))
+    manifest = listed.select(F.regexp_extract("path", r"releases/([^/]+)/", 1).alias("release_id"),
+                             F.lit("p").alias("project_id"), F.lit("dataset_included").alias("mode"),
+                             "path", "bytes", "sha256", F.current_timestamp().alias("created_at"))
+    tampered = manifest.withColumn("sha256", F.when(F.col("release_id") == "bad", F.lit("00" * 32))
+                                   .otherwise(F.col("sha256")))
+    verdicts = release.import_release(tampered, listed)
+    status = {r.release_id: (r.status, r.reason) for r in verdicts.collect()}
+    assert status == {"good": ("imported", None), "bad": ("refused", "checksum_mismatch")}
+    paths = release.imported_dataset_paths(tampered, verdicts)
+    loaded = release.load_imported_datasets(spark, paths, root)
+    assert set(loaded) == {"wraps"} and loaded["wraps"].count() == data.count()
+    sources = release.dataset_only_sources(tampered, verdicts).collect()
+    assert {(r.source_id, r.kind) for r in sources} == {("wraps", "dataset")}
+
+
+def test_refused_reorg_keys_side_output(spark, sf001, workdir):
+    src = f"{sf001}/transfer_logs.parquet"
+    streams.idempotent_append(spark, src, f"{workdir}/store", f"{workdir}/ck")
+    refused = streams.refused_reorg_keys(spark, f"{workdir}/store")
+    batch = spark.read.parquet(src)
+    want = batch.groupBy(F.col("chain_id"), F.lower("contract_address"), F.col("block_number"),
+                         F.lower("tx_hash"), F.col("log_index")) \
+        .agg(F.countDistinct(F.lower("block_hash")).alias("n")).where("n >= 2")
+    assert rows_of(refused.collect()) == rows_of(want.collect())
