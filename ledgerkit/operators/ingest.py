@@ -511,3 +511,30 @@ SELECT s.source_id, s.start_block, s.end_block, s.row_count AS recorded, a.actua
 FROM s JOIN a ON a.source_id = s.source_id AND a.start_block = s.start_block
  AND a.end_block = s.end_block
 """
+
+RECORD_SEGMENT_SQL = f"""
+WITH plan AS (SELECT * FROM ({PLAN_JOBS_SQL}) WHERE job_start <= job_end),
+w AS ({WALK_SQL}),
+seg AS (SELECT DISTINCT source_id, end_block, lower(end_block_hash) AS eh FROM coverage_segments),
+c AS ({CANONICAL_HEADERS_SQL}),
+cnt AS (SELECT r.source_id, count(*) AS n FROM ({SELECTED_ROWS_SQL}) r JOIN plan p
+          ON p.source_id = r.source_id AND r.block_number BETWEEN p.job_start AND p.job_end
+        GROUP BY 1),
+j AS (
+  SELECT p.source_id, p.job_start, p.job_end, s.start_block AS source_start,
+         hp.block_hash AS parent_hash, hs.block_hash AS start_hash, he.block_hash AS end_hash,
+         coalesce(cnt.n, 0)::BIGINT AS row_count,
+         (SELECT min(eh) FROM seg WHERE seg.source_id = p.source_id AND seg.end_block = w.proven_block
+          AND w.proven_block >= w.start_block) AS tail_hash
+  FROM plan p JOIN event_sources s USING (source_id) JOIN w USING (source_id)
+  LEFT JOIN c hp ON hp.chain_id = s.chain_id AND hp.block_number = p.job_start - 1
+  LEFT JOIN c hs ON hs.chain_id = s.chain_id AND hs.block_number = p.job_start
+  LEFT JOIN c he ON he.chain_id = s.chain_id AND he.block_number = p.job_end
+  LEFT JOIN cnt USING (source_id))
+SELECT source_id, job_start AS start_block, job_end AS end_block, start_hash AS start_block_hash,
+       end_hash AS end_block_hash, parent_hash AS start_block_parent_hash,
+       CASE WHEN row_count > 0 THEN 'complete_with_rows' ELSE 'complete_empty' END AS status, row_count,
+       parent_hash IS NOT NULL AND start_hash IS NOT NULL AND end_hash IS NOT NULL
+         AND (job_start = source_start OR coalesce(parent_hash = tail_hash, false)) AS accepted
+FROM j
+"""
