@@ -27,7 +27,7 @@ OFFSETS = [(j, k) for k in range(2, 5) for j in range(1, k)]
 DECAY = 0.6
 LANDMARKS = 200
 #: Texts to learn from, for each label, and their greatest length in characters.
-SAMPLE, SAMPLE_CHARS = 3000, 20_000
+SAMPLE, SAMPLE_CHARS = 2000, 20_000
 REMEMBERED = 600_000
 MARKS = string.punctuation + "¡¿«»„“”‘’…–—"
 #: Four or more single characters with a space between each two are also read as one word.
@@ -55,26 +55,48 @@ def _triples(words: list[str]):
 
 
 def word_scores(words: list[str], table: np.ndarray) -> np.ndarray:
-    """Sum of the triples' entries in ``table`` (262,144 rows), by the length of the word's triple vector."""
-    total, square = np.zeros((len(words), *table.shape[1:])), np.zeros(len(words))
+    """Sum of the triples' entries in ``table`` (262,144), by the length of the word's triple vector."""
+    total, square = np.zeros(len(words)), np.zeros(len(words))
     for owner, triple, weight in _triples(words):
-        if table.ndim == 1:
-            total += weight * np.bincount(owner, table[triple], len(words))
-        else:
-            starts = np.unique(owner, return_index=True)
-            if len(owner):
-                total[starts[0]] += weight * np.add.reduceat(table[triple], starts[1], axis=0)
+        total += weight * np.bincount(owner, table[triple], len(words))
         square += weight ** 2 * np.bincount(owner, minlength=len(words))
-    return total / np.sqrt(np.maximum(square, 1)).reshape(-1, *[1] * (table.ndim - 1))
-
-
-def _landmark_table(landmarks: list[str]) -> np.ndarray:
-    """By triple, its weight in each landmark."""
-    table, square = np.zeros((1 << 18, len(landmarks)), np.float32), np.zeros(len(landmarks))
-    for owner, triple, weight in _triples(landmarks):
-        np.add.at(table, (triple, owner), weight)
-        square += weight ** 2 * np.bincount(owner, minlength=len(landmarks))
-    return table / np.sqrt(np.maximum(square, 1)).astype(np.float32)
+    return total / np.sqrt(np.maximum(square, 1))
+
+
+class Landmarks:
+    """The triple vectors of some words, scaled to their lengths; only triples that occur have a row."""
+
+    def __init__(self, words: list[str]):
+        found, square = list(_triples(words)), np.zeros(len(words))
+        self.triples = np.unique(np.concatenate([t for _, t, _ in found]))
+        self.row = np.full(1 << 18, len(self.triples), np.int32)
+        self.row[self.triples] = np.arange(len(self.triples))
+        self.table = np.zeros((len(self.triples) + 1, len(words)), np.float32)
+        for owner, triple, weight in found:
+            np.add.at(self.table, (self.row[triple], owner), weight)
+            square += weight ** 2 * np.bincount(owner, minlength=len(words))
+        self.table /= np.sqrt(np.maximum(square, 1)).astype(np.float32)
+
+    def kernel(self, words: list[str]) -> np.ndarray:
+        """(words, landmarks): how many triples they share, gaps and lengths weighed."""
+        out = np.zeros((len(words), self.table.shape[1]), np.float32)
+        for at in range(0, len(words), 1000):
+            part = words[at:at + 1000]
+            square = np.zeros(len(part))
+            for owner, triple, weight in _triples(part):
+                known = self.row[triple] < len(self.triples)
+                first = np.unique(owner[known], return_index=True)
+                if len(first[0]):
+                    out[at + first[0]] += np.float32(weight) * np.add.reduceat(self.table[self.row[triple[known]]], first[1], axis=0)
+                square += weight ** 2 * np.bincount(owner, minlength=len(part))
+            out[at:at + len(part)] /= np.sqrt(np.maximum(square, 1)).astype(np.float32)[:, None]
+        return out
+
+    def combined(self, weights: np.ndarray) -> np.ndarray:
+        """The landmarks' weighted sum as one table of all triples."""
+        table = np.zeros(1 << 18, np.float32)
+        table[self.triples] = self.table[:-1] @ weights
+        return table
 
 
 def _separate(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: float = 10.0) -> np.ndarray:
@@ -125,16 +147,16 @@ class ToxicityModel:
             strong = sorted(positives, key=lambda w: (-toxic[w], w))
             landmarks = [*strong[:LANDMARKS // 2]]
             landmarks += pick.choice(sorted(negatives), min(len(negatives), LANDMARKS - len(landmarks)), replace=False).tolist()
-            by_landmark = _landmark_table(landmarks)
-            values, vectors = np.linalg.eigh(word_scores(landmarks, by_landmark))
+            marks = Landmarks(landmarks)
+            values, vectors = np.linalg.eigh(marks.kernel(landmarks))
             keep = values > 1e-4 * values[-1]
             project = vectors[:, keep] / np.sqrt(values[keep])
             words = [*strong, *sorted(negatives - positives)]
             y = np.where(np.arange(len(words)) < len(strong), 1.0, -1.0)
             n = np.array([toxic[w] for w in strong] + [1] * (len(words) - len(strong)), float)
             n[:len(strong)] *= (len(words) - len(strong)) / n[:len(strong)].sum() / 4
-            w = _separate(word_scores(words, by_landmark) @ project, y, n)
-            table, bias = (by_landmark @ (project @ w[:-1])).astype(np.float32), w[-1]
+            w = _separate(marks.kernel(words) @ project, y, n)
+            table, bias = marks.combined(project @ w[:-1]), w[-1]
             if turn < 2:  # next: each toxic text's most toxic word, and the clean words that are taken for toxic
                 vocabulary = sorted(toxic.keys() | clean.keys())
                 score = dict(zip(vocabulary, word_scores(vocabulary, table) + bias))
