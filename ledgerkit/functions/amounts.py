@@ -30,7 +30,7 @@ LIMB_DIGITS = 26
 LIMB_TYPE = DecimalType(38, 0)
 ZERO_ADDRESS = "0x" + "0" * 40
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"\A-?[0-9]+\z"
 _DIGITS_UP = "0123456789"
 _DIGITS_DOWN = "9876543210"
 
@@ -101,6 +101,17 @@ def sort_key(canon) -> Column:
         .otherwise(F.concat(F.lit("1"), padded))
 
 
+def numeric_order(canon) -> tuple[Column, Column]:
+    """Two keys that sort canonical amounts of any width in numeric order.
+
+    Numbers sort by sign and length first, then by their digits; of negative
+    ones the longer and the larger digits come first.
+    """
+    negative, magnitude = _sign_and_magnitude(_col(canon))
+    return (F.when(negative, -F.length(magnitude)).otherwise(F.length(magnitude)),
+            F.when(negative, F.translate(magnitude, _DIGITS_UP, _DIGITS_DOWN)).otherwise(magnitude))
+
+
 # ---------------------------------------------------------------- limbs
 
 @dataclass(frozen=True)

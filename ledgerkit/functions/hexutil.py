@@ -21,6 +21,6 @@ def short_hex(c) -> Column:
     """'0x' + at least 16 hex digits and longer than 18 characters becomes
     the first ten characters, an ellipsis and the last eight."""
     v = _col(c)
-    shorten = v.rlike("^0x[0-9a-fA-F]{16,}$") & (F.length(v) > 18)
+    shorten = v.rlike(r"\A0x[0-9a-fA-F]{16,}\z") & (F.length(v) > 18)
     return F.when(shorten, F.concat(v.substr(1, 10), F.lit(ELLIPSIS), F.substring(v, -8, 8))) \
         .otherwise(v)

@@ -168,7 +168,8 @@ def coverage_gaps(sources: DataFrame, coverage: DataFrame) -> DataFrame:
     end seen so far (running max over the earlier segments).
     """
     state = verdicts(sources, coverage).where(F.col("required_end").isNotNull()) \
-        .select("source_id", F.col("start_block").alias("lo"), F.col("required_end").alias("hi"))
+        .select("source_id", F.col("start_block").alias("lo"), F.col("required_end").alias("hi")) \
+        .where("hi >= lo")
     segs = distinct_segments(coverage).select("source_id", "start_block", "end_block")
     clipped = segs.join(state, "source_id") \
         .where((F.col("start_block") <= F.col("hi")) & (F.col("end_block") >= F.col("lo"))) \
@@ -328,7 +329,7 @@ WHERE NOT v.complete
 
 COVERAGE_GAPS_SQL = f"""
 WITH r AS (SELECT source_id, start_block AS lo, required_end AS hi FROM ({COVERAGE_VERDICT_SQL}) v
-           JOIN event_sources USING (source_id) WHERE required_end IS NOT NULL),
+           JOIN event_sources USING (source_id) WHERE required_end >= start_block),
 pieces AS (
   SELECT r.source_id, greatest(g.start_block, r.lo) AS s, least(g.end_block, r.hi) AS e
   FROM r JOIN ({_SEGMENTS_SQL}) g ON g.source_id = r.source_id

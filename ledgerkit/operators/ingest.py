@@ -19,6 +19,7 @@ from ledgerkit.functions.hexutil import normalise_hex
 from ledgerkit.operators.canonical import CANONICAL_HEADERS_SQL, EVENT_KEY, canonical_headers
 from ledgerkit.operators.coverage import WALK_SQL, proven_state
 from ledgerkit.operators.selection import SELECTED_ROWS_SQL, select_events
+from ledgerkit.session import path_exists
 
 DEFAULT_BLOCK_BUDGET = 100_000
 
@@ -264,17 +265,23 @@ def export_snapshots(sources: DataFrame, coverage: DataFrame, events: DataFrame,
     state = proven_state(sources, coverage).select("source_id", F.col("proven_block").alias("range_hi"))
     selected = select_events(sources.join(state, "source_id"), events)
     exported = gate.where(F.col("status") == "exported").select("source_id", "event_name")
-    rows = selected.join(F.broadcast(exported), ["source_id", "event_name"], "left_semi") \
+    rows = selected.join(exported, ["source_id", "event_name"], "left_semi") \
         .select("source_id", "event_name", F.col("chain_id").cast("int").alias("chain_id"),
                 "contract_address", F.col("block_number").cast("bigint").alias("block_number"),
                 "block_hash", "block_timestamp", "tx_hash", F.col("tx_index").cast("bigint").alias("tx_index"),
                 "log_index", "value", "rindexer_id")
-    rows.repartition("source_id", "event_name").sortWithinPartitions("block_number") \
+    # Rebalancing keeps files few and splits a source that holds most rows.
+    rows.hint("rebalance", "source_id", "event_name") \
         .write.mode("overwrite").partitionBy("source_id", "event_name").parquet(base_path)
-    back = rows.sparkSession.read.parquet(base_path).groupBy("source_id", "event_name") \
+    back = rows.sparkSession.read.schema(rows.schema).parquet(base_path).groupBy("source_id", "event_name") \
         .agg(F.count(F.lit(1)).alias("read_back"))
-    return gate.join(back, ["source_id", "event_name"], "left") \
+    checked = gate.join(back, ["source_id", "event_name"], "left") \
         .withColumn("read_back", F.coalesce("read_back", F.lit(0)))
+    wrong = checked.where("status = 'exported' AND read_back <> total_rows").head()
+    if wrong:
+        raise RuntimeError(f"snapshot of {wrong['source_id']} {wrong['event_name']} holds {wrong['read_back']} rows "
+                           f"instead of {wrong['total_rows']}")
+    return checked
 
 
 def config_digest(sources: DataFrame) -> Column:
@@ -378,24 +385,25 @@ def run_bounded_ingest(spark, sources: DataFrame, networks: DataFrame, coverage:
     (rows of this run, segments with accepted flags, finality refusals).
     """
     root = store.rstrip("/")
-    try:
-        recorded = spark.read.parquet(f"{root}/coverage").select(*coverage.columns)
-        current = coverage.unionByName(recorded)
-    except Exception:
-        current = coverage
+    current = coverage
+    if path_exists(spark, f"{root}/coverage"):
+        current = coverage.unionByName(spark.read.parquet(f"{root}/coverage").select(*coverage.columns))
     state = proven_state(sources, current)
     targets = _ingest_targets(sources, networks, current, heads, state) \
         .withColumnRenamed("job_start", "range_lo").withColumnRenamed("job_end", "range_hi")
     selected = select_events(targets, events)
     rows = gated_rows(selected, headers).join(
         targets.select("source_id", F.col("range_lo").alias("job_start")), "source_id")
-    rows.select("source_id", "job_start", *EVENT_KEY, "value", "rindexer_id") \
+    stored = rows.select("source_id", "job_start", *EVENT_KEY, "value", "rindexer_id")
+    stored.hint("rebalance", "source_id", "job_start") \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("source_id", "job_start").parquet(f"{root}/events")
-    segments = record_segments(sources, networks, current, heads, events, headers, state)
+    # Only what was ingested is recorded: a segment of another source would hide missing events.
+    taken = sources.join(targets.select("source_id"), "source_id", "left_semi")
+    segments = record_segments(taken, networks, current, heads, events, headers, state)
     append_accepted_segments(segments, sources, f"{root}/coverage")
     refusals = finality_filter(sources, networks, heads).where(F.col("verdict") != "ok")
-    written = spark.read.parquet(f"{root}/events").join(
+    written = spark.read.schema(stored.schema).parquet(f"{root}/events").join(
         targets.select("source_id", F.col("range_lo").alias("job_start")), ["source_id", "job_start"],
         "left_semi")
     return written.select("source_id", *EVENT_KEY, "value"), segments, refusals

@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from ledgerkit.functions.amounts import LIMB_TYPE, Limbs, limbs_of, with_limb_text
 from ledgerkit.session import checkpoint_dir
 
-# Partition-level rows are at most one per output partition (times chains
-# for running sums); above this many rows they are joined without a hint.
-SMALL_SIDE_ROWS = 1_000_000
-
 
 def _tag_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
     checkpoint_dir(df.sparkSession)
@@ -32,10 +28,6 @@ def _tag_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
     return tagged.checkpoint(eager=True)
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= SMALL_SIDE_ROWS else df
-
-
 def with_global_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Add a 1-based position in the given total order.
 
@@ -45,8 +37,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "pos")
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    n_parts = tagged.rdd.getNumPartitions()
-    return (tagged.join(_maybe_broadcast(offsets, n_parts), "_pid")
+    return (tagged.join(offsets, "_pid")
             .withColumn(name, (F.col("_off") + F.col("_local") + 1).cast("bigint"))
             .drop("_pid", "_local", "_off"))
 
@@ -70,12 +61,11 @@ def with_running_sum(df: DataFrame, group: str, order: list[Column], limbs: Limb
     offsets = totals.select("_pid", group, *[
         F.coalesce(F.sum(F.col(f"_t_{p}")).over(earlier), zero).cast(LIMB_TYPE).alias(f"_o_{p}")
         for p in "hml"])
-    n_rows = offsets.count()
     local = Window.partitionBy("_pid", group).orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = v.sum().over(local)
     with_local = tagged.select("*", *running.alias("_r"))
-    joined = with_local.join(_maybe_broadcast(offsets, n_rows), ["_pid", group])
+    joined = with_local.join(offsets, ["_pid", group])
     total = joined.select("*", *(limbs_of("_r") + limbs_of("_o")).alias("_t"))
     return (with_limb_text(total, "_t", name)
             .drop("_pid", "_local", *[f"_{s}_{p}" for s in ("v", "r", "o") for p in "hml"]))
@@ -108,8 +98,7 @@ def with_running_max_before(df: DataFrame, group: str, order: list[Column], valu
     part_max = tagged.groupBy("_pid", group).agg(F.max(value).alias("_pmax"))
     earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_max.select("_pid", group, F.max("_pmax").over(earlier).alias("_off"))
-    n_rows = offsets.count()
     local = Window.partitionBy("_pid", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     with_local = tagged.withColumn("_lmax", F.max(value).over(local))
-    joined = with_local.join(_maybe_broadcast(offsets, n_rows), ["_pid", group])
+    joined = with_local.join(offsets, ["_pid", group])
     return joined.withColumn(name, F.greatest("_off", "_lmax")).drop("_pid", "_local", "_off", "_lmax")

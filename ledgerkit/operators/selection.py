@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.hexutil import normalise_hex
 
-# Broadcast the selector table only below this many rows.
-SELECTOR_BROADCAST_ROWS = 200_000
-
 EVENT_COLUMNS = ("rindexer_id", "event_name", "chain_id", "contract_address", "block_number",
                  "block_hash", "block_timestamp", "tx_hash", "tx_index", "log_index", "value",
                  "arg_1", "arg_2", "arg_3")
@@ -76,11 +73,6 @@ def source_selectors(sources: DataFrame) -> DataFrame:
             .select("*", F.explode("_events").alias("event_name")).drop("_events"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint only when the table is proven small by counting it."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def _allowed(list_col: str, arg: str) -> Column:
     hit = F.array_contains(F.col(list_col), normalise_hex(arg))
     return F.col(list_col).isNull() | F.coalesce(hit, F.lit(False))
@@ -96,7 +88,7 @@ def select_events(sources: DataFrame, events: DataFrame) -> DataFrame:
     columns other than the lists are carried into the output. Repeated input
     rows stay repeated.
     """
-    selectors = broadcast_if_small(source_selectors(sources), SELECTOR_BROADCAST_ROWS)
+    selectors = source_selectors(sources)
     keyed = events.withColumn("_contract", normalise_hex("contract_address"))
     joined = keyed.join(selectors, ["chain_id", "_contract", "event_name"])
     block = F.col("block_number")

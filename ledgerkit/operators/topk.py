@@ -3,8 +3,8 @@
 The ranking is ``row_number`` (or ``dense_rank``) over a window limited to
 the first k rows; Spark plans this with a partial window-group limit before
 the shuffle, so each map task forwards at most k rows per group and a group
-holding a third of the data costs no more than any other. The order is the
-79-character amount sort key, never the raw text.
+holding a third of the data costs no more than any other. The order is
+numeric, never that of the raw text; sums may have any number of digits.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.amounts import parse_amount, sort_key
+from ledgerkit.functions.amounts import numeric_order, parse_amount, sort_key
 from ledgerkit.functions.hexutil import normalise_hex
 from ledgerkit.functions.timefmt import utc_day
 from ledgerkit.operators.balances import ADDRESS_NET_FLOW_SQL, address_net_flow
@@ -75,7 +75,7 @@ def top_holders(transfers: DataFrame, headers: DataFrame, k: int = 20) -> DataFr
     """Per token, the k addresses with the largest exact net balance change."""
     flows = address_net_flow(transfers, headers)
     ranked = top_k(flows, ["chain_id", "contract_address"],
-                   [sort_key("net").desc(), F.col("address")], k)
+                   [*(key.desc() for key in numeric_order("net")), F.col("address")], k)
     return ranked.select("chain_id", "contract_address", "rank", "address", "net")
 
 

@@ -526,12 +526,6 @@ def flow_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return balances.flow_ledger(_t(spark, folder).wrap_logs)
 
 
-def supply_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per token: minted minus burned against the sum of holder balances."""
-    t = _t(spark, folder)
-    return balances.supply_reconciliation(t.transfer_logs, t.block_headers)
-
-
 def token_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Per token and UTC day: transfers, senders, receivers and volume."""
     t = _t(spark, folder)

@@ -144,9 +144,9 @@ def test_backfill_restart_adds_nothing_and_jobs_fit_the_budget(spark, sf001, wor
             t["block_headers"], f"{workdir}/bf")
     streams.backfill(*args)
     first = rows_of(streams.backfilled_events(spark, f"{workdir}/bf").collect())
-    segments = spark.read.parquet(f"{workdir}/bf/coverage")
-    n_segments = segments.count()
-    streams.backfill(*args)  # restart: the stream has consumed everything, every job is recorded
+    n_segments = spark.read.parquet(f"{workdir}/bf/coverage").count()
+    streams.backfill(*args)  # restart: the stream has consumed everything
+    segments = spark.read.parquet(f"{workdir}/bf/coverage")  # jobs are written anew
     assert rows_of(streams.backfilled_events(spark, f"{workdir}/bf").collect()) == first
     assert spark.read.parquet(f"{workdir}/bf/coverage").count() == n_segments
     budgets = {r.source_id: r.block_budget or 100000 for r in sources.collect()}
@@ -159,6 +159,23 @@ def test_backfill_restart_adds_nothing_and_jobs_fit_the_budget(spark, sf001, wor
         assert all(b[0] == a[1] + 1 for a, b in zip(mine, mine[1:]))
 
 
+def test_files_that_arrive_between_restarts_are_not_lost(spark, sf001, workdir):
+    sources, headers = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("event_sources", "block_headers"))
+    transfers = spark.read.parquet(f"{sf001}/transfer_logs.parquet")
+    late = "rindexer_id % 2 = 0"
+
+    def run(store):
+        streams.backfill(spark, sources, f"{workdir}/in", f"{sf001}/wrap_logs.parquet", headers, f"{workdir}/{store}")
+        return rows_of(streams.backfilled_events(spark, f"{workdir}/{store}").collect())
+
+    transfers.where(f"NOT {late}").write.parquet(f"{workdir}/in")
+    early = run("kept")
+    transfers.where(late).write.mode("append").parquet(f"{workdir}/in")
+    both = run("kept")
+    assert len(both) > len(early)
+    assert both == run("fresh")
+
+
 def test_register_snapshots_reads_in_place(spark, sf001):
     from ledgerkit.sources.tables import register_snapshots
     names = register_snapshots(spark, {"snap_wraps": f"{sf001}/wrap_logs.parquet"})
