@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, LongType
 from ledgerkit.llm.common import stored, texts
 from ledgerkit.llm.components import connected_components
 
-#: Vectors that cluster centres are fitted on, vectors for each centre, and centres that each vector is dealt to.
+#: Vectors that cluster centres are fitted on, vectors in a shard, and shards that each vector is dealt to.
 SAMPLE, SHARD, OVERLAP = 20_000, 800, 3
 #: Nearest vectors considered as links, random ones beside them, links kept, and links back kept.
 NEAR, RANDOM, LINKS, BACK = 32, 8, 16, 32
@@ -38,11 +38,11 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def fit_centres(sample: list[tuple[str, list[float]]], total: int, rounds: int = 5) -> dict[str, np.ndarray]:
-    """Centres by label, one for each SHARD vectors, by spherical k-means on a sample of (label, vector)."""
+    """Centres by label, so many that shards hold about SHARD vectors, by spherical k-means on a sample of (label, vector)."""
     centres, draw = {}, np.random.default_rng(0)
     for label in sorted({s[0] for s in sample}):
         x = _unit(np.array([v for name, v in sample if name == label]))
-        k = int(min(max(1, round(total * len(x) / len(sample) / SHARD)), max(1, len(x) // 4)))
+        k = int(min(max(1, round(OVERLAP * total * len(x) / len(sample) / SHARD)), max(1, len(x) // 4)))
         c = x[draw.choice(len(x), k, replace=False)]
         for _ in range(rounds):
             nearest = (x @ c.T).argmax(axis=1)
