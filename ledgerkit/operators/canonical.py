@@ -86,7 +86,7 @@ def write_canonical_events(events: DataFrame, path: str, block_span: int = 100_0
     local.
     """
     (events.withColumn("block_range", F.floor(F.col("block_number") / block_span).cast("bigint"))
-     .repartition("chain_id", "block_range")
+     .hint("rebalance", "chain_id", "block_range")
      .sortWithinPartitions("block_number")
      .write.mode(mode).partitionBy("chain_id", "block_range").parquet(path))
 

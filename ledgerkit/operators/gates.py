@@ -45,8 +45,8 @@ def duplicate_keys(transfers: DataFrame) -> DataFrame:
     """Keys with two or more rows, all under one block hash: copies to drop."""
     per_key = keyed(transfers).groupBy(*EVENT_KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("block_hash").alias("_hashes"))
-    return per_key.where((F.col("n_rows") >= 2) & (F.col("_hashes") == 1)).drop("_hashes")
+        (F.min("block_hash") == F.max("block_hash")).alias("_one_hash"))
+    return per_key.where((F.col("n_rows") >= 2) & F.col("_one_hash")).drop("_one_hash")
 
 
 def reorg_keys(df: DataFrame) -> DataFrame:

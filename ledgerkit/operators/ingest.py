@@ -129,11 +129,11 @@ def gated_rows(selected: DataFrame, headers: DataFrame) -> DataFrame:
         "value", normalise_hex("block_hash").alias("block_hash")) \
         .join(canon, ["chain_id", "block_number"], "left")
     per_key = rows.groupBy("source_id", *EVENT_KEY).agg(
-        F.count_distinct("block_hash").alias("_hashes"),
+        (F.min("block_hash") == F.max("block_hash")).alias("_one_hash"),
         F.min(F.when(F.col("block_hash") == F.col("_canonical"),
                      F.struct("rindexer_id", F.col("value").isNull().alias("_no_value"), "value",
                               "block_hash"))).alias("_r"))
-    return per_key.where((F.col("_hashes") == 1) & F.col("_r").isNotNull()) \
+    return per_key.where(F.col("_one_hash") & F.col("_r").isNotNull()) \
         .select("source_id", *EVENT_KEY, "_r.rindexer_id", "_r.value", "_r.block_hash")
 
 
@@ -373,21 +373,35 @@ HEAD_LAG_SQL = HEAD_LAG_SQL.format(walk=WALK_SQL, heads=_HEADS_SQL)
 PLAN_JOBS_SQL = PLAN_JOBS_SQL.format(walk=WALK_SQL, heads=_HEADS_SQL)
 
 
+class PlanOutdated(RuntimeError):
+    """Configuration or coverage changed after the plan was made."""
+
+
 def run_bounded_ingest(spark, sources: DataFrame, networks: DataFrame, coverage: DataFrame,
-                       heads: DataFrame, events: DataFrame, headers: DataFrame, store: str):
+                       heads: DataFrame, events: DataFrame, headers: DataFrame, store: str,
+                       planned: DataFrame | None = None):
     """One plan-and-apply run per source against an event store.
 
     Coverage is the given segments plus those this store already recorded,
     so a rerun resumes at proven + 1. Rows of the planned job are written to
     ``<store>/events`` by (source_id, job_start) with dynamic overwrite, so
     replaying a run rewrites its own partitions; then accepted segments are
-    appended to ``<store>/coverage`` (after the data they prove). Returns
-    (rows of this run, segments with accepted flags, finality refusals).
+    appended to ``<store>/coverage`` (after the data they prove). Sources
+    refused by ``finality_filter`` get no segment: blocks beyond the limit
+    may still change, so a later run takes the same range again.
+
+    ``planned`` is the ``plan_snapshot`` that the run was approved on; if a
+    source has changed since, nothing is written and PlanOutdated is raised.
+    Returns (rows of this run, segments with accepted flags, finality refusals).
     """
     root = store.rstrip("/")
     current = coverage
     if path_exists(spark, f"{root}/coverage"):
         current = coverage.unionByName(spark.read.parquet(f"{root}/coverage").select(*coverage.columns))
+    if planned is not None:
+        moved = state_drift(planned, sources, current).head()
+        if moved:
+            raise PlanOutdated(f"source {moved['source_id']} changed since planning: {moved['changed']}")
     state = proven_state(sources, current)
     targets = _ingest_targets(sources, networks, current, heads, state) \
         .withColumnRenamed("job_start", "range_lo").withColumnRenamed("job_end", "range_hi")
@@ -399,10 +413,11 @@ def run_bounded_ingest(spark, sources: DataFrame, networks: DataFrame, coverage:
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("source_id", "job_start").parquet(f"{root}/events")
     # Only what was ingested is recorded: a segment of another source would hide missing events.
-    taken = sources.join(targets.select("source_id"), "source_id", "left_semi")
-    segments = record_segments(taken, networks, current, heads, events, headers, state)
-    append_accepted_segments(segments, sources, f"{root}/coverage")
     refusals = finality_filter(sources, networks, heads).where(F.col("verdict") != "ok")
+    taken = sources.join(targets.select("source_id"), "source_id", "left_semi").join(refusals, "source_id", "left_anti")
+    segments = record_segments(taken, networks, current, heads, events, headers,
+                               state.join(taken.select("source_id"), "source_id", "left_semi"))
+    append_accepted_segments(segments, sources, f"{root}/coverage")
     written = spark.read.schema(stored.schema).parquet(f"{root}/events").join(
         targets.select("source_id", F.col("range_lo").alias("job_start")), ["source_id", "job_start"],
         "left_semi")

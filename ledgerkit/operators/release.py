@@ -83,15 +83,15 @@ def imported_dataset_paths(entries: DataFrame, verdicts: DataFrame) -> DataFrame
         .distinct()
 
 
-def load_imported_datasets(spark: SparkSession, dataset_paths: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Read verified dataset files below ``root`` as DataFrames by dataset id.
+def load_imported_datasets(spark: SparkSession, dataset_paths: DataFrame, root: str) -> dict[tuple[str, str], DataFrame]:
+    """Read verified dataset files below ``root`` as DataFrames by release and dataset id.
 
     Only the list of verified paths reaches the driver; the data stays on
     the executors.
     """
-    out: dict[str, DataFrame] = {}
-    for row in dataset_paths.select("dataset_id", "path").distinct().collect():
-        out[row["dataset_id"]] = spark.read.parquet(f"{root.rstrip('/')}/{row['path']}")
+    out = {}
+    for row in dataset_paths.select("release_id", "dataset_id", "path").distinct().collect():
+        out[row["release_id"], row["dataset_id"]] = spark.read.parquet(f"{root.rstrip('/')}/{row['path']}")
     return out
 
 

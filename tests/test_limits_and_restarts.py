@@ -1,14 +1,18 @@
 """Sums of any width, admission before execution, and stores that grow between runs."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.amounts import numeric_order, parse_amount
 from ledgerkit.functions.hexutil import short_hex
 from ledgerkit.functions.sql import register_sql_functions
+from ledgerkit.operators import ingest
+from ledgerkit.operators.selection import unified_events
 from ledgerkit.operators.topk import top_holders
 from ledgerkit.plans.admission import admit
-from ledgerkit.sources.tables import read_table
+from ledgerkit.sources.tables import Tables, read_table
 from ledgerkit.streaming.jobs import appended_events, idempotent_append
 
 TOKEN, ZERO, RICH, POOR = ("0x" + c * 40 for c in "a0bc")
@@ -66,3 +70,20 @@ def test_a_partial_replay_under_a_new_checkpoint_loses_nothing(spark, sf001, wor
     before = appended_events(spark, f"{workdir}/store").count()
     idempotent_append(spark, f"{workdir}/one", f"{workdir}/store", f"{workdir}/second")
     assert appended_events(spark, f"{workdir}/store").count() == before > 1
+
+
+def test_ingest_records_only_final_ranges_of_an_unchanged_plan(spark, sf001, workdir):
+    t = Tables(spark, sf001)
+    events = unified_events(t.transfer_logs, t.wrap_logs)
+
+    def run(store, planned):
+        return ingest.run_bounded_ingest(spark, t.event_sources, t.networks, t.coverage_segments, t.head_observations,
+                                         events, t.block_headers, f"{workdir}/{store}", planned)
+
+    planned = ingest.plan_snapshot(t.event_sources, t.coverage_segments)
+    _, segments, refusals = run("kept", planned)
+    refused = {r.source_id for r in refusals.collect()}
+    assert refused and refused.isdisjoint(r.source_id for r in segments.collect())
+    with pytest.raises(ingest.PlanOutdated):
+        run("stale", planned.withColumn("proven_block", F.col("proven_block") - 1))
+    assert not os.path.exists(f"{workdir}/stale")

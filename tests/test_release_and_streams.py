@@ -200,7 +200,9 @@ def test_import_loads_only_verified_datasets(spark, sf001, workdir):
     assert status == {"good": ("imported", None), "bad": ("refused", "checksum_mismatch")}
     paths = release.imported_dataset_paths(tampered, verdicts)
     loaded = release.load_imported_datasets(spark, paths, root)
-    assert set(loaded) == {"wraps"} and loaded["wraps"].count() == data.count()
+    assert set(loaded) == {("good", "wraps")} and loaded["good", "wraps"].count() == data.count()
+    both = release.imported_dataset_paths(manifest, release.import_release(manifest, listed))
+    assert set(release.load_imported_datasets(spark, both, root)) == {("good", "wraps"), ("bad", "wraps")}
     sources = release.dataset_only_sources(tampered, verdicts).collect()
     assert {(r.source_id, r.kind) for r in sources} == {("wraps", "dataset")}
 
