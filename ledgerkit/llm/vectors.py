@@ -1,11 +1,12 @@
-"""Near-duplicate vectors by searches in a flat graph of neighbours.
-
-Vectors are dealt to overlapping shards around cluster centres. Each shard links
-its vectors to near ones, pruned so that the links lead in different
-directions; the lists that a vector got in several shards are united. Then each
-vector is searched for from its shard's medoid: the search walks to the
-nearest vectors and spreads for as long as it finds some within the range. What
-it finds is compared once more in double precision.
+"""Near-duplicate vectors by exact comparison within shards.
+
+Cluster centres cut the vectors of a label into shards: each vector is at home
+with its nearest centre, and visits every other centre that a vector within
+the range could have as its nearest. So of two vectors within the range, each
+meets the other in the other's home. There, blocks of visitors are compared with blocks
+of vectors at home, each pair of blocks in a task of its own. Tasks return
+counts and components instead of pairs, whose number grows with the square of a crowd.
+Centres decide how much is compared, never what is found.
 """
 
 from __future__ import annotations
@@ -20,17 +21,10 @@ from pyspark.sql.types import ArrayType, LongType
 from ledgerkit.llm.common import stored, texts
 from ledgerkit.llm.components import connected_components
 
-#: Vectors that cluster centres are fitted on, vectors in a shard, and shards that each vector is dealt to.
-SAMPLE, SHARD, OVERLAP = 20_000, 800, 3
-#: Nearest vectors considered as links, random ones beside them, links kept, and links back kept.
-NEAR, RANDOM, LINKS, BACK = 32, 8, 16, 32
-#: Random links to so many of the nearest keep crowded places connected.
-AROUND = 512
-#: How much nearer to a kept link than to the vector itself a candidate must be to go.
-SPREAD = 1.2
-#: Vectors that a search expands at least.
-BEAM = 24
-BLOCK = 1024
+#: Vectors that cluster centres are fitted on, and vectors at home in a shard.
+SAMPLE, SHARD = 20_000, 1500
+#: Vectors at home, and as many visitors, that one task compares.
+BLOCK = 1500
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -38,11 +32,11 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def fit_centres(sample: list[tuple[str, list[float]]], total: int, rounds: int = 5) -> dict[str, np.ndarray]:
-    """Centres by label, so many that shards hold about SHARD vectors, by spherical k-means on a sample of (label, vector)."""
+    """Centres by label, so many that about SHARD vectors are at home with each, by spherical k-means on a sample of (label, vector)."""
     centres, draw = {}, np.random.default_rng(0)
     for label in sorted({s[0] for s in sample}):
         x = _unit(np.array([v for name, v in sample if name == label]))
-        k = int(min(max(1, round(OVERLAP * total * len(x) / len(sample) / SHARD)), max(1, len(x) // 4)))
+        k = int(min(max(1, round(total * len(x) / len(sample) / SHARD)), max(1, len(x) // 4)))
         c = x[draw.choice(len(x), k, replace=False)]
         for _ in range(rounds):
             nearest = (x @ c.T).argmax(axis=1)
@@ -50,124 +44,63 @@ def fit_centres(sample: list[tuple[str, list[float]]], total: int, rounds: int =
             np.add.at(sums, nearest, x)
             c = np.where(np.linalg.norm(sums, axis=1, keepdims=True) > 1e-9, sums, c)
             c = _unit(c)
-        centres[label] = c.astype(np.float32)
+        centres[label] = c
     return centres
 
 
-def _dealt(spark: SparkSession, centres: dict[str, np.ndarray]):
+def _dealt(spark: SparkSession, centres: dict[str, np.ndarray], least: float):
     shared = spark.sparkContext.broadcast(centres)
+    reach = (1 - max(least, 0.0) ** 2) ** 0.5
 
     @F.arrow_udf(ArrayType(LongType()))
     def deal(labels: pa.Array, vectors: pa.Array) -> pa.Array:
-        """Numbers of the nearest centres of the label; 0 for a label without centres."""
+        """Numbers of the label's centres: the nearest, then those that a vector within the range may be nearest to.
+
+        A vector at an angle of t or less can lie across the plane halfway between two
+        centres only if this one's distance from the plane is at most sin(t).
+        A label without centres has the one number 0.
+        """
         names, out = np.array(labels.to_pylist()), [[0]] * len(labels)
         for label in set(names.tolist()) & shared.value.keys():
             rows, c = np.nonzero(names == label)[0], shared.value[label]
-            x = np.array([vectors[int(i)].as_py() for i in rows], np.float32)
-            near = np.argsort(-(x @ c.T), axis=1, kind="stable")[:, :OVERLAP]
-            for i, own in zip(rows, near.tolist()):
-                out[i] = own
+            near = _unit(np.array([vectors[int(i)].as_py() for i in rows], float)) @ c.T
+            home = near.argmax(axis=1)
+            apart = np.sqrt(np.maximum(2 - 2 * c @ c.T, 0))[home]
+            visits = near.max(axis=1, keepdims=True) - near <= reach * apart + 1e-6
+            visits[np.arange(len(rows)), home] = False
+            for i, own, others in zip(rows, home.tolist(), visits):
+                out[i] = [own, *np.nonzero(others)[0].tolist()]
         return pa.array(out, pa.list_(pa.int64()))
 
     return deal
 
 
-def robust_links(x: np.ndarray) -> list[np.ndarray]:
-    """For unit vectors, the places of each one's pruned neighbours, links back included."""
-    n, draw = len(x), np.random.default_rng(0)
-    out: list[list[np.ndarray]] = [[] for _ in range(n)]
-    for at in range(0, n, BLOCK):
-        rows = np.arange(at, min(at + BLOCK, n))
-        near = x[rows] @ x.T
-        near[np.arange(len(rows)), rows] = -2
-        count = min(NEAR, n - 1)
-        if count < 1:
-            return [np.zeros(0, int)] * n
-        pool = np.c_[np.argpartition(-near, count - 1, axis=1)[:, :count], draw.integers(n, size=(len(rows), RANDOM))]
-        away = 1 - np.take_along_axis(near, pool, axis=1)
-        order = np.argsort(away, axis=1, kind="stable")
-        pool, away = np.take_along_axis(pool, order, axis=1), np.take_along_axis(away, order, axis=1)
-        between = 1 - np.einsum("nid,njd->nij", x[pool], x[pool])
-        alive, every = away < 2.5, np.arange(len(rows))
-        for _ in range(LINKS):
-            first = alive.argmax(axis=1)
-            some = alive[every, first]
-            for i in np.nonzero(some)[0]:
-                out[at + i].append(pool[i, first[i]])
-            alive &= (SPREAD * between[every, first] > away) & some[:, None]
-            alive[every, first] = False
-        wide = min(AROUND, n - 1)
-        around = np.argpartition(-near, wide - 1, axis=1)[every[:, None], draw.integers(wide, size=(len(rows), RANDOM))]
-        for i, own in enumerate(around):
-            out[at + i].extend(own)
-    back: list[list[int]] = [[] for _ in range(n)]
-    for i, links in enumerate(out):
-        room = [j for j in links if len(back[j]) < BACK]
-        for j in room or sorted(links, key=lambda j: len(back[j]))[:2]:  # each vector can be reached
-            back[j].append(i)
-    return [np.unique(np.array(a + b, int)) for a, b in zip(out, back)]
-
-
-def search(x: np.ndarray, links: list[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, found) of places with a cosine of ``least`` or more, by range-expanding greedy search.
-
-    Every vector is a query. Each search enters at the medoid and at the query's
-    own place, expands the nearest vectors seen so far, and ends when it has
-    expanded BEAM of them and none within the range is left.
-    """
-    n, width = len(x), max(map(len, links), default=0)
-    table = np.array([np.r_[own, np.full(width - len(own), i)] for i, own in enumerate(links)], int).reshape(n, width)
-    medoid = int((x @ x.mean(axis=0)).argmax())
-    queries, found = [], []
-    for at in range(0, n, BLOCK):
-        rows = np.arange(at, min(at + BLOCK, n))
-        seen = np.full((len(rows), n), -2, np.float32)
-        open_ = np.full((len(rows), n), -2, np.float32)
-        every, done = np.arange(len(rows)), 0
-        for start in (np.full(len(rows), medoid), rows):
-            seen[every, start] = open_[every, start] = (x[rows] * x[start]).sum(axis=1)
-        active = every
-        while len(active):
-            best = open_[active].argmax(axis=1)
-            value = open_[active, best]
-            go = (value > -2) & ((done < BEAM) | (value >= least))
-            active, best, done = active[go], best[go], done + 1
-            open_[active, best] = -2
-            near = table[best]
-            cosine = np.einsum("nd,nkd->nk", x[rows[active]], x[near])
-            new = seen[active[:, None], near] == -2
-            a, b = np.nonzero(new)
-            seen[active[a], near[a, b]] = open_[active[a], near[a, b]] = cosine[a, b]
-        q, f = np.nonzero(seen >= least)
-        queries.append(rows[q])
-        found.append(f)
-    return np.concatenate(queries), np.concatenate(found)
-
-
-def _build(shard: pd.DataFrame) -> pd.DataFrame:
-    ids = shard["node"].to_numpy()
-    links = robust_links(_unit(np.stack(shard["vector"].to_numpy()).astype(np.float32)))
-    return pd.DataFrame({"node": ids, "links": [ids[own] for own in links]})
-
-
-def _searching(least: float):
-    def find(shard: pd.DataFrame) -> pd.DataFrame:
-        ids = shard["node"].to_numpy()
-        exact = _unit(np.stack(shard["vector"].to_numpy()).astype(np.float64))
-        order = np.argsort(ids)
-        links = []
-        for own in shard["links"]:
-            place = np.searchsorted(ids, own, sorter=order).clip(max=len(ids) - 1)
-            links.append(order[place][ids[order[place]] == own])
-        a, b = search(exact.astype(np.float32), links, least - 1e-4)
-        a, b = np.r_[a, b], np.r_[b, a]
-        keep = ids[a] < ids[b]
-        a, b = a[keep], b[keep]
-        close = np.concatenate([np.einsum("nd,nd->n", exact[a[i:i + 65536]], exact[b[i:i + 65536]]) >= least
-                                for i in range(0, len(a), 65536)] or [np.zeros(0, bool)])
-        return pd.DataFrame({"a": ids[a[close]], "b": ids[b[close]]}).drop_duplicates()
-
-    return find
+def smallest_reachable(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` places the smallest one that links (a, b) lead to."""
+    low = np.arange(n)
+    while (low[a] != low[b]).any():
+        left, right = low[a], low[b]
+        np.minimum.at(low, np.maximum(left, right), np.minimum(left, right))
+        while (low[low] != low).any():
+            low = low[low]
+    return low
+
+
+def _comparing(least: float):
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        """Per linked vector: copies of others within the range, counted for visitors only, and a vector of its component."""
+        ids, places = np.unique(part["node"].to_numpy(), return_inverse=True)
+        x, home = _unit(np.stack(part["vector"].to_numpy()).astype(float)), part["home"].to_numpy(bool)
+        close = x[~home] @ x[home].T >= least
+        close &= places[~home][:, None] != places[home]
+        others = np.zeros(len(ids), np.int64)
+        others[places[~home]] = np.where(close, part["copies"].to_numpy()[home], 0).sum(axis=1)
+        a, b = np.nonzero(close)
+        a, b = places[~home][a], places[home][b]
+        linked = np.union1d(a, b)
+        return pd.DataFrame({"node": ids[linked], "others": others[linked], "root": ids[smallest_reachable(a, b, len(ids))[linked]]})
+
+    return compare
 
 
 def usable(label: Column, vector: Column) -> Column:
@@ -176,18 +109,27 @@ def usable(label: Column, vector: Column) -> Column:
     return F.coalesce(label.isNotNull() & fine & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
-def linked_classes(classes: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) between rows (node, label, vector) of equal label and length with a cosine of ``least`` or more."""
+def compared_classes(classes: DataFrame, least: float) -> DataFrame:
+    """Rows (node, others, root) for rows (node, label, vector, copies) that link at a cosine of ``least`` or more.
+
+    Only equal labels and lengths link. A node's ``others`` add up to the copies of all
+    it links with; links from node to root connect the same nodes as all links do.
+    """
     spark = classes.sparkSession
     classes = classes.withColumn("label", F.concat_ws(":", "label", F.size("vector")))
     sample = classes.select("label", "vector").orderBy(F.xxhash64("node")).limit(SAMPLE).collect()
     if not sample:
-        return spark.createDataFrame([], "a long, b long")
+        return spark.createDataFrame([], "node long, others long, root long")
     centres = fit_centres([(r.label, r.vector) for r in sample], classes.count())
-    dealt = stored(classes.select("node", "label", "vector", F.explode(_dealt(spark, centres)("label", "vector")).alias("shard")))
-    lists = dealt.groupBy("label", "shard").applyInPandas(_build, "node long, links array<long>")
-    united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"))
-    return dealt.join(united, "node").groupBy("label", "shard").applyInPandas(_searching(least), "a long, b long").distinct()
+    dealt = stored(classes.withColumn("shards", _dealt(spark, centres, least)("label", "vector")))
+    met = dealt.select("node", "label", "vector", "copies", F.posexplode("shards").alias("place", "shard"))
+    sizes = met.groupBy("label", "shard").agg(F.ceil(F.count_if(F.col("place") == 0) / BLOCK).alias("homes"),
+                                              F.ceil(F.count("*") / BLOCK).alias("visits")).where("homes > 0")
+    blocks = F.expr("""concat(
+        transform(sequence(0, homes - 1), i -> struct(i AS i, pmod(xxhash64(node), visits) AS j, false AS home)),
+        if(place = 0, transform(sequence(0, visits - 1), j -> struct(pmod(xxhash64(node), homes) AS i, j AS j, true AS home)), array()))""")
+    parts = met.join(F.broadcast(sizes), ["label", "shard"]).select("node", "label", "shard", "vector", "copies", F.inline(blocks))
+    return parts.groupBy("label", "shard", "i", "j").applyInPandas(_comparing(least), "node long, others long, root long")
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
@@ -195,16 +137,16 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
 
     Reads vec_id, embedding and label. Only vectors of equal label are
     compared; null labels and vectors that are null, empty, zero or hold null or
-    non-finite components link with nothing. Exact copies are searched for
+    non-finite components link with nothing. Exact copies are compared
     once and link with each other. component_id is the smallest vec_id reachable.
     """
     rows = vectors.select("vec_id", "label", F.col("embedding").alias("vector"))
     fine = rows.where(usable(F.col("label"), F.col("vector")))
     classes = stored(fine.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    links = stored(linked_classes(classes.where("node is not null"), least))
-    both = links.union(links.select("b", "a"))
-    others = both.join(classes.select(F.col("node").alias("b"), "copies"), "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
-    found = (classes.join(others, "node", "left").join(connected_components(links), "node", "left")
+    links = stored(compared_classes(classes.where("node is not null"), least))
+    others = links.groupBy("node").agg(F.sum("others").alias("others"))
+    components = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    found = (classes.join(others, "node", "left").join(components, "node", "left")
              .select("label", "vector", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
                      F.coalesce("component", "node").alias("component_id")))
     key = [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in ("label", "vector")]

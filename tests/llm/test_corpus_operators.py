@@ -214,5 +214,17 @@ def test_vector_links_match_brute_force(spark):
     close = (unit @ unit.T >= 0.93) & (np.arange(len(x))[:, None] % 2 == np.arange(len(x)) % 2)
     want = close.sum(axis=1) - 1
     found = np.array([got[i].n_links for i in range(len(x))])
-    assert (found <= want).all() and found.sum() >= 0.95 * want.sum()
+    assert found.tolist() == want.tolist()
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, *_ in odd)
+
+
+def test_a_crowd_of_near_copies_loses_no_link(spark):
+    # Made up: 10,000 vectors around one, some of them out of each other's range, and 2,000 elsewhere.
+    draw = np.random.default_rng(5)
+    x = np.concatenate([draw.normal(size=16) + draw.normal(size=(10_000, 16)) * 0.2, draw.normal(size=(2000, 16))])
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vectors(table).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    close = [np.nonzero(unit @ v >= 0.93)[0] for v in unit]
+    assert [got[i][0] for i in range(len(x))] == [len(c) - 1 for c in close]
+    assert all(got[j][1] == got[i][1] <= i for i, c in enumerate(close) for j in (c[0], c[-1]))
