@@ -132,7 +132,7 @@ class ToxicityModel:
         toxic = Counter(w for words, label in bags if label for w in words)
         clean = Counter(w for words, label in bags if not label for w in words)
         if not toxic or not clean:
-            return cls(np.zeros(1 << 18, np.float32), -1.0, 0.0)
+            return cls(np.zeros(1 << 18, np.float32), -1.0, np.inf)
         n_toxic = sum(label for _, label in bags)
         share = n_toxic / len(bags)
         # How far a word's toxic texts exceed what chance gives, in standard deviations.

@@ -169,6 +169,13 @@ def test_token_ids_match_the_reference_tokenizer(ranks):
         assert codec.decode(ids).decode() == text
 
 
+def test_without_labels_of_both_kinds_no_text_is_toxic(docs):
+    for rows in ([], [("some words", 0)], [("some words", 1)]):
+        model = toxicity.ToxicityModel.fit(rows)
+        assert model.scores(["some words", "", None]).tolist() == [0, 0, 0]
+        assert toxicity.without_toxic(docs, model).count() == docs.count()
+
+
 def test_toxicity_tolerates_gaps_and_inserted_characters():
     # Made up: sentences, some with a mild insult.
     draw = np.random.default_rng(0)
