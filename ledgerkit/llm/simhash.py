@@ -145,14 +145,20 @@ def near_duplicates(docs: DataFrame, width: int = 3) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, width: int = 3) -> DataFrame:
-    """``docs`` without near duplicates: of each component, the row with the smallest doc_id.
+    """``docs`` without near duplicates: of each component of fingerprints, the row with the smallest doc_id.
 
-    Repeated rows of that doc_id count as copies. Columns stay as they are.
+    Rows go only if their texts are near duplicates: a null or repeated doc_id
+    alone drops none. A null doc_id is never the smallest if others are there. Columns stay as they are.
     """
-    found = near_duplicates(docs, width)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return (docs.alias("d").join(first.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    key = F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2(F.coalesce("text", F.lit("")), 256))
+    prints = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key.alias("row_key")).alias("first"),
+                         _fingerprints(width)("text").alias("print"))
+    classes = stored(prints.groupBy("print").agg(F.min("first").alias("first")))
+    linked = connected_components(close_links(classes.select("print", F.col("print").alias("node"))))
+    first = (classes.join(linked.withColumnRenamed("node", "print"), "print", "left")
+             .groupBy(F.coalesce("component", "print")).agg(F.min("first").alias("first")))
+    return (docs.withColumn("row_key", key).join(first.select("first.row_key"), "row_key", "left_semi")
+            .dropDuplicates(["row_key"]).select(*docs.columns))
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,6 +62,13 @@ def test_fuzzy_hashes_link_exactly_what_is_close(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(component.values()))
 
 
+def test_rows_without_or_with_equal_ids_stay_if_their_texts_differ(spark):
+    texts = [" ".join(f"{w}{i}" for i in range(60)) for w in ("red", "green", "blue", "grey", "pink")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[3]), (8, texts[4]), (9, texts[4])]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[3], rows[4], rows[6]], key=str)
+
+
 def test_crowded_keys_lose_no_link(spark):
     values = [0b1011 << 50 | sum(1 << b for b in range(k % 17)) << 3 for k in range(17)]
     found = simhash.close_links(spark.createDataFrame([(v, i) for i, v in enumerate(values)], "print long, node long"))
