@@ -409,10 +409,10 @@ def dataset_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------- models, policies, batches
 
-def _context(spark: SparkSession, folder: str) -> projects.ProjectContext:
+def _context(spark: SparkSession, folder: str, **deadlines: float | None) -> projects.ProjectContext:
     t = _t(spark, folder)
     return projects.ProjectContext(spark, t.project_queries, t.event_sources, t.coverage_segments,
-                                   _events(t))
+                                   _events(t), **deadlines)
 
 
 def model_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,18 +441,18 @@ def amount_order_guard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def result_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Per query: result document written, with its SQL digest."""
-    return projects.write_results(_context(spark, folder), scratch_path(spark, "results"))
+    """Per query: result document written, with its SQL digest. Nobody waits for files, so queries have no deadline."""
+    return projects.write_results(_context(spark, folder, deadline=None), scratch_path(spark, "results"))
 
 
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Per query: CSV export written, or why not."""
-    return projects.export_csv(_context(spark, folder), scratch_path(spark, "csv"))
+    """Per query: CSV export written, or why not. Queries have no deadline."""
+    return projects.export_csv(_context(spark, folder, deadline=None), scratch_path(spark, "csv"))
 
 
 def release_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Per project: release built or refused."""
-    return projects.build_releases(_context(spark, folder), scratch_path(spark, "releases"))
+    """Per project: release built or refused. Queries have no deadline."""
+    return projects.build_releases(_context(spark, folder, deadline=None), scratch_path(spark, "releases"))
 
 
 def amount_columns_catalog(spark: SparkSession, folder: str) -> DataFrame:
