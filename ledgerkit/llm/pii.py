@@ -11,15 +11,24 @@ from pyspark.sql import functions as F
 
 from ledgerkit.llm.common import texts
 
+#: Length of an account number by its country.
+LENGTHS = {15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+           22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+           25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+           28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+           31: "MT SC", 32: "LC", 33: "RU"}
+ACCOUNT = "|".join(f"(?:{'|'.join(codes.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in LENGTHS.items())
 #: Kinds in the order in which spans are listed. The first four need no context.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?=((?:{ACCOUNT})(?![A-Za-z0-9])))[A-Z]",
     "national_id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
+#: Kinds whose pattern holds the span in a group and takes one character only, so that no wrong span hides a right one.
+AHEAD = ("iban",)
 BASE = ("email", "ip", "card", "phone")
 #: A quick test that texts without a match mostly fail.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9]", "phone": r"\+[0-9]",
@@ -65,7 +74,7 @@ def _confirmed(kind: str, text: Column) -> Column:
 
 def _spans(text: Column, kind: str) -> Column:
     """Array of (kind, start, end, score) of one kind, by start; positions in code points, end exclusive."""
-    found = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
+    found = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(int(kind in AHEAD)))
     between = F.split(text, PATTERNS[kind], -1)
     none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double,match:string>>")
 
@@ -76,7 +85,7 @@ def _spans(text: Column, kind: str) -> Column:
         score = F.lit(SCORES[kind]) + F.when(before.rlike(rf"\b(?:{CONTEXT[kind]})"), 0.3).otherwise(0.0)
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
                         F.least(score, F.lit(1.0)).alias("score"), pair["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return F.struct((start + 1 if kind in AHEAD else end).alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     pairs = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
     placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda s: s["spans"])

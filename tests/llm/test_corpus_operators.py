@@ -102,6 +102,16 @@ def test_account_numbers_need_their_checksum_and_ids_their_context(spark):
     assert [[s.kind for s in r.f] for r in rows] == [["iban"], [], ["national_id"], []]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Made-up uses of the usual examples of valid account numbers.
+    number = "GB82 WEST 1234 5698 7654 32"
+    texts = [f"{number}{after}" for after in ("", " Please", " BIC ABCDEF", " 100 EUR", "0")]
+    texts += [f"NO12 {number} A", "DE89370400440532013000 NO93 8601 1117 947 X"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r.text for r in pii.without_personal_data(rows).collect()] == [
+        "[IBAN]", "[IBAN] Please", "[IBAN] BIC ABCDEF", "[IBAN] 100 EUR", texts[4], "NO12 [IBAN] A", "[IBAN] [IBAN] X"]
+
+
 def test_targets_share_all_words_and_respect_limits(spark):
     sizes = [("a", 100), ("b", 1), ("c", 50), (None, 200)]
     got = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(sizes, "source string, size long")).collect()}
