@@ -190,6 +190,12 @@ def _carry(l: Column, m: Column, h: Column) -> tuple[Column, Column, Column]:
     return low, mid, high
 
 
+def is_positive(limbs: Limbs) -> Column:
+    """Whether summed limbs stand for a number above 0."""
+    low, mid, high = _carry(limbs.low, limbs.mid, limbs.high)
+    return (high >= 0) & (F.greatest(low, mid, high) > 0)
+
+
 def limbs_to_text(limbs: Limbs) -> Column:
     """Exact signed integer text of summed limbs: no leading zeros, no '-0'.
 
