@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from ledgerkit.llm.common import stored
 LETTERS = r"[A-Za-zÀ-ÿ]"
 #: Words that a cell should hold, and the points of a leaf, which are compared at once.
 CELL, LEAF = 12_000, 200
-#: The upper trees are made from so many words at most, none longer than this.
+#: The upper trees are made from about so many words, none longer than this.
 SAMPLE, SAMPLE_LENGTH = 60_000, 40
 #: A frequent word is the form of a near one if it occurs so many times as often.
 RATIO = 10
@@ -127,12 +128,12 @@ def near_pairs(asking: list[str], words: list[str]) -> Iterator[tuple[np.ndarray
 def upper_trees(words: DataFrame) -> dict[int, Box]:
     """For each length, how to deal its words out to cells of about ``CELL`` words.
 
-    Made from at most ``SAMPLE`` words, so the result stays small. Lengths that the sample lacks have few words, or very
+    Made from about ``SAMPLE`` words, drawn by their hashes, so the result stays small. Lengths that the sample lacks have few words, or very
     long ones; they stay in one cell each.
     """
     total = words.count()
-    order = F.xxhash64("word")
-    sample = words.select("word").where(F.length("word") <= SAMPLE_LENGTH).orderBy(order, "word").limit(SAMPLE).collect()
+    drawn = F.pmod(F.xxhash64("word"), F.lit(max(total, 1))) < SAMPLE
+    sample = words.select("word").where(drawn & (F.length("word") <= SAMPLE_LENGTH)).collect()
     by_length: dict[int, list[str]] = {}
     for row in sample:
         by_length.setdefault(len(row.word), []).append(row.word)
@@ -150,7 +151,8 @@ def dealt(words: DataFrame, trees: dict[int, Box]) -> DataFrame:
     shared = words.sparkSession.sparkContext.broadcast(trees)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        while block := list(islice(batches, 64)):
+            batch = pa.Table.from_batches(block).combine_chunks().to_batches()[0]
             lengths = np.array([len(w) for w in batch["word"].to_pylist()])
             for length in np.unique(lengths):
                 own = batch.take(pa.array(np.flatnonzero(lengths == length)))

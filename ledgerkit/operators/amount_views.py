@@ -84,7 +84,7 @@ def order_by_amount(transfers: DataFrame, headers: DataFrame) -> DataFrame:
         .select("chain_id", "block_number", "tx_hash", "log_index",
                 A.parse_amount("value").alias("amount"))
     order = [A.sort_key("amount").asc_nulls_last(), F.col("chain_id"), F.col("block_number"),
-             F.col("tx_hash"), F.col("log_index")]
+             F.col("tx_hash"), F.col("log_index").cast("decimal(38,0)")]
     return with_global_position(events, order) \
         .select("pos", "chain_id", "block_number", "tx_hash", "log_index", "amount")
 

@@ -194,15 +194,14 @@ def freshness(sources: DataFrame, coverage: DataFrame) -> DataFrame:
     laggard proves.
     """
     state = proven_state(sources, coverage)
-    segs = distinct_segments(coverage).select("source_id", "end_block", "indexed_at")
-    indexed = segs.join(state.select("source_id", "proven_block"), "source_id") \
-        .where(F.col("end_block") <= F.col("proven_block")) \
-        .groupBy("source_id").agg(F.max("indexed_at").alias("indexed_at"))
-    ts = F.when(F.col("tail_timestamp").isNotNull() & (F.col("tail_timestamp") != 0),
-                F.timestamp_seconds("tail_timestamp"))
-    per_source = state.join(indexed, "source_id", "left").select(
+    # Copies of a segment may lack its timestamp, so all rows are asked for it.
+    stamp = F.when((F.col("end_block") == F.col("proven_block")) & (F.col("end_block_timestamp") != 0), F.col("end_block_timestamp"))
+    proven = coverage.select("source_id", "end_block", "end_block_timestamp", "indexed_at") \
+        .join(state.select("source_id", "proven_block"), "source_id").where(F.col("end_block") <= F.col("proven_block")) \
+        .groupBy("source_id").agg(F.max("indexed_at").alias("indexed_at"), F.timestamp_seconds(F.max(stamp)).alias("through_time"))
+    per_source = state.join(proven, "source_id", "left").select(
         "project_id", "source_id", F.col("proven_block").alias("through_block"),
-        ts.alias("through_time"), "indexed_at")
+        "through_time", "indexed_at")
     per_project = per_source.groupBy("project_id").agg(F.min("through_block").alias("through_block")) \
         .select("project_id", F.lit("*").alias("source_id"), "through_block",
                 F.lit(None).cast("timestamp").alias("through_time"),

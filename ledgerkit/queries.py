@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.operators import (amount_views, balances, canonical, columns, counts, coverage, gates,
-                                 ingest, release, selection, supply, topk)
+from ledgerkit.operators import (amount_views, balances, canonical, columns, counts, coverage, forks, gates, holders,
+                                 ingest, project_ingest as project_runs, release, selection, supply, topk, tracing)
 from ledgerkit.plans import batch, models, projects
 from ledgerkit.session import apply_settings, scratch_path
 from ledgerkit.sources import catalog
@@ -152,6 +152,18 @@ def top_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return topk.top_transfers(t.transfer_logs, t.block_headers)
 
 
+def holder_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per token and UTC day: holders, what they hold, who came and who went."""
+    t = _t(spark, folder)
+    return holders.holder_history(t.transfer_logs, t.block_headers)
+
+
+def minted_token_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Per token and address that minted tokens can have reached: the transfer that first brought them."""
+    t = _t(spark, folder)
+    return tracing.minted_token_trace(t.transfer_logs, t.block_headers)
+
+
 def wrap_net_supply(spark: SparkSession, folder: str) -> DataFrame:
     """Per wrapper: exact deposits, withdrawals and their difference."""
     return balances.wrap_net_supply(_t(spark, folder).wrap_logs)
@@ -366,6 +378,13 @@ def bounded_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def project_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """One run per project, all its sources or none: what it took in, or which source refused it."""
+    t = _t(spark, folder)
+    return project_runs.run_projects(t.event_sources, t.networks, t.coverage_segments, t.head_observations, _events(t),
+                                     t.block_headers, scratch_path(spark, "project-ingest"))
+
+
 def snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
     """Gate every (source, event) and write the snapshots that pass."""
     t = _t(spark, folder)
@@ -390,6 +409,12 @@ def import_release(spark: SparkSession, folder: str) -> DataFrame:
     return release.import_release(t.release_entries, t.stored_objects)
 
 
+def fork_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """Per release document: forked, or refused with the first failing check."""
+    t = _t(spark, folder)
+    return forks.write_forks(t.release_documents, t.stored_objects, scratch_path(spark, "forks"))
+
+
 def release_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Per release: files, bytes, dataset bytes and the size refusal."""
     return release.release_manifest(_t(spark, folder).release_entries)
@@ -460,16 +485,16 @@ def amount_columns_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.amount_columns_catalog(_t(spark, folder).project_queries)
 
 
-EXPECTED_COLUMNS = ["rindexer_id", "contract_address", "from_address", "to_address", "value",
-                    "tx_hash", "block_number", "block_timestamp", "block_hash", "network",
-                    "tx_index", "log_index", "chain_id"]
+LOG_COLUMNS = ["tx_hash", "block_number", "block_timestamp", "block_hash", "network", "tx_index", "log_index", "chain_id"]
+TRANSFER_COLUMNS = ["rindexer_id", "contract_address", "from_address", "to_address", "value", *LOG_COLUMNS]
+WRAP_COLUMNS = ["rindexer_id", "contract_address", "event_name", "account", "wad", *LOG_COLUMNS]
 
 
 def assert_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Declared row count and column list checks per dataset."""
     t = _t(spark, folder)
-    checks = [("transfer_logs", t.transfer_logs, 1000, EXPECTED_COLUMNS),
-              ("wrap_logs", t.wrap_logs, 1000, EXPECTED_COLUMNS)]
+    checks = [("transfer_logs", t.transfer_logs, 1000, TRANSFER_COLUMNS),
+              ("wrap_logs", t.wrap_logs, 1000, WRAP_COLUMNS)]
     return catalog.assert_datasets(checks)
 
 

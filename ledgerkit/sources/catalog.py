@@ -71,6 +71,5 @@ ASSERT_DATASET_SQL = """
 SELECT 'transfer_logs' AS dataset, count(*)::BIGINT AS actual_rows, true AS columns_match,
        CASE WHEN count(*) <> 1000 THEN 'row_count' END AS failure FROM transfer_logs
 UNION ALL
-SELECT 'wrap_logs', count(*)::BIGINT, false,
-       CASE WHEN count(*) <> 1000 THEN 'both' ELSE 'columns' END FROM wrap_logs
+SELECT 'wrap_logs', count(*)::BIGINT, true, CASE WHEN count(*) <> 1000 THEN 'row_count' END FROM wrap_logs
 """

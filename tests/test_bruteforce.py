@@ -100,7 +100,7 @@ def test_order_by_amount(spark, sf001):
 
     def key(r):
         c = canonical_of(r[4])
-        return (c is None, int(c) if c is not None else 0, r[0], r[1], r[2].encode(), r[3].encode())
+        return (c is None, int(c) if c is not None else 0, r[0], r[1], r[2].encode(), int(r[3]))
 
     want = [(i + 1, r[0], r[1], r[2], r[3], canonical_of(r[4])) for i, r in enumerate(sorted(rows, key=key))]
     got = [tuple(r) for r in q.order_by_amount(spark, sf001).orderBy("pos").collect()]
@@ -158,9 +158,8 @@ def test_freshness(spark, sf001):
         else:
             assert row.indexed_at.replace(tzinfo=None) == latest.astimezone(
                 __import__("datetime").timezone.utc).replace(tzinfo=None)
-        tail = [s for s in mine if s[1] == through]
-        if not tail or not tail[0][2]:
-            assert row.through_time is None
+        stamps = [s[2] for s in mine if s[1] == through and s[2]]
+        assert (row.through_time and row.through_time.timestamp()) == (max(stamps) if stamps else None)
     for pid in set(projects.values()):
         star = got[(pid, "*")]
         assert star.through_block == min(v for k, v in proven.items() if projects[k] == pid)
