@@ -19,7 +19,7 @@ from ledgerkit.functions.hexutil import normalise_hex
 from ledgerkit.operators.canonical import CANONICAL_HEADERS_SQL, EVENT_KEY, canonical_headers
 from ledgerkit.operators.coverage import WALK_SQL, proven_state
 from ledgerkit.operators.selection import SELECTED_ROWS_SQL, select_events
-from ledgerkit.session import path_exists
+from ledgerkit.session import checkpoint_dir, path_exists
 
 DEFAULT_BLOCK_BUDGET = 100_000
 
@@ -194,6 +194,32 @@ def append_accepted_segments(segments: DataFrame, sources: DataFrame, coverage_p
     rows.write.mode("append").parquet(coverage_path)
 
 
+def append_next_segments(sources: DataFrame, networks: DataFrame, coverage: DataFrame, heads: DataFrame, events: DataFrame,
+                         headers: DataFrame, store: str) -> DataFrame:
+    """Take over the next range of each source: its events first, then the segment that proves them.
+
+    Returns all segments of ``record_segments``. Only accepted ones, and their
+    events, are written to ``store``; refused ones leave no trace.
+    """
+    checkpoint_dir(sources.sparkSession)
+    segments = record_segments(sources, networks, coverage, heads, events, headers).checkpoint()
+    ranges = segments.where("accepted").select("source_id", F.col("start_block").alias("range_lo"), F.col("end_block").alias("range_hi"))
+    rows = gated_rows(select_events(sources.join(ranges, "source_id"), events), headers) \
+        .join(ranges.select("source_id", F.col("range_lo").alias("job_start")), "source_id")
+    write_jobs(rows, f"{store}/events")
+    append_accepted_segments(segments, sources, f"{store}/coverage")
+    return segments
+
+
+def write_jobs(rows: DataFrame, path: str) -> DataFrame:
+    """Write gated rows by source and job. A job that is written again replaces itself; others keep their files."""
+    stored = rows.select("source_id", "job_start", *EVENT_KEY, "value", "rindexer_id")
+    stored.hint("rebalance", "source_id", "job_start") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("source_id", "job_start").parquet(path)
+    return stored
+
+
 def classify_coverage(sources: DataFrame, cursors: DataFrame, events: DataFrame) -> DataFrame:
     """Per (source, event name): cursor against the job end, and row count.
 
@@ -408,10 +434,7 @@ def run_bounded_ingest(spark, sources: DataFrame, networks: DataFrame, coverage:
     selected = select_events(targets, events)
     rows = gated_rows(selected, headers).join(
         targets.select("source_id", F.col("range_lo").alias("job_start")), "source_id")
-    stored = rows.select("source_id", "job_start", *EVENT_KEY, "value", "rindexer_id")
-    stored.hint("rebalance", "source_id", "job_start") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("source_id", "job_start").parquet(f"{root}/events")
+    stored = write_jobs(rows, f"{root}/events")
     # Only what was ingested is recorded: a segment of another source would hide missing events.
     refusals = finality_filter(sources, networks, heads).where(F.col("verdict") != "ok")
     taken = sources.join(targets.select("source_id"), "source_id", "left_semi").join(refusals, "source_id", "left_anti")

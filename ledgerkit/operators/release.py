@@ -103,6 +103,24 @@ def dataset_only_sources(entries: DataFrame, verdicts: DataFrame) -> DataFrame:
                         F.lit("dataset").alias("kind"), F.col("path").alias("location"))
 
 
+def take_over_releases(entries: DataFrame, stored: DataFrame, path: str, root: str | None = None) -> DataFrame:
+    """Import every release that passes its checks; returns the verdicts of ``import_release``.
+
+    Writes to ``path``: the verdicts, and the imported projects as dataset-only
+    sources. With ``root``, the folder that the listed files lie in, the datasets of imported
+    releases are read from there and stored beside them, by release and dataset; refused releases leave nothing.
+    """
+    spark = entries.sparkSession
+    schema = import_release(entries, stored).schema
+    import_release(entries, stored).write.parquet(f"{path}/verdicts")
+    verdicts = spark.read.schema(schema).parquet(f"{path}/verdicts")
+    dataset_only_sources(entries, verdicts).write.parquet(f"{path}/sources")
+    if root:
+        for (release, dataset), rows in load_imported_datasets(spark, imported_dataset_paths(entries, verdicts), root).items():
+            rows.write.parquet(f"{path}/datasets/{release}/{dataset}")
+    return verdicts
+
+
 def release_manifest(entries: DataFrame) -> DataFrame:
     """Per release: files, bytes, dataset bytes, and the size refusal."""
     rows = manifest_paths(entries)

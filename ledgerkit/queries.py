@@ -363,10 +363,10 @@ def head_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_segment(spark: SparkSession, folder: str) -> DataFrame:
-    """Per planned source: the next coverage segment and whether it is accepted."""
+    """Per planned source: the next coverage segment and whether it is accepted; accepted ones are stored after their events."""
     t = _t(spark, folder)
-    return ingest.record_segments(t.event_sources, t.networks, t.coverage_segments,
-                                  t.head_observations, _events(t), t.block_headers)
+    return ingest.append_next_segments(t.event_sources, t.networks, t.coverage_segments, t.head_observations, _events(t),
+                                       t.block_headers, scratch_path(spark, "segments"))
 
 
 def bounded_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,9 +404,9 @@ def verify_release_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_release(spark: SparkSession, folder: str) -> DataFrame:
-    """Per release: imported, or refused with the first failing reason."""
+    """Per release: imported, with its datasets as sources, or refused with the first failing reason."""
     t = _t(spark, folder)
-    return release.import_release(t.release_entries, t.stored_objects)
+    return release.take_over_releases(t.release_entries, t.stored_objects, scratch_path(spark, "imports"))
 
 
 def fork_releases(spark: SparkSession, folder: str) -> DataFrame:
