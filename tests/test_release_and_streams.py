@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerkit import queries as q
@@ -12,7 +13,7 @@ from ledgerkit.operators import release
 from ledgerkit.operators.ordering import with_global_position, with_running_sum
 from ledgerkit.streaming import jobs as streams
 
-from parity import rows_of
+from parity import assert_same, rows_of
 
 
 def test_file_checksums_and_verification(spark, workdir):
@@ -159,6 +160,27 @@ def test_backfill_restart_adds_nothing_and_jobs_fit_the_budget(spark, sf001, wor
         assert all(b[0] == a[1] + 1 for a, b in zip(mine, mine[1:]))
 
 
+def test_a_stopped_backfill_goes_on_with_the_next_batches(spark, sf001, workdir, monkeypatch):
+    sources, headers = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("event_sources", "block_headers"))
+    args = (spark, sources, f"{sf001}/transfer_logs.parquet", f"{sf001}/wrap_logs.parquet", headers, f"{workdir}/bf")
+    real, applied = streams.apply_jobs, []
+
+    def apply(jobs, *rest):
+        applied.append({(r.source_id, r.job_start) for r in jobs.collect()})
+        if len(applied) == 2:
+            raise InterruptedError
+        real(jobs, *rest)
+
+    monkeypatch.setattr(streams, "apply_jobs", apply)
+    with pytest.raises(InterruptedError):
+        streams.backfill(*args, at_once=12)
+    recorded = {(r.source_id, r.start_block) for r in spark.read.parquet(f"{workdir}/bf/coverage").collect()}
+    assert recorded == applied[0]
+    streams.backfill(*args, at_once=12)
+    assert applied[2] == applied[1] and not any(recorded & later for later in applied[2:])
+    assert_same(streams.backfilled_events(spark, f"{workdir}/bf"), streams.STREAM_BACKFILL_SQL, sf001)
+
+
 def test_files_that_arrive_between_restarts_are_not_lost(spark, sf001, workdir):
     sources, headers = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("event_sources", "block_headers"))
     transfers = spark.read.parquet(f"{sf001}/transfer_logs.parquet")
