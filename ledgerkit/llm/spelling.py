@@ -30,7 +30,7 @@ from ledgerkit.llm.common import stored
 LETTERS = r"[A-Za-zÀ-ÿ]"
 #: Words that a cell should hold, and the points of a leaf, which are compared at once.
 CELL, LEAF = 12_000, 200
-#: The upper trees are made from about so many words, none longer than this.
+#: The upper trees are made from so many words at most, none longer than this.
 SAMPLE, SAMPLE_LENGTH = 60_000, 40
 #: A frequent word is the form of a near one if it occurs so many times as often.
 RATIO = 10
@@ -128,12 +128,12 @@ def near_pairs(asking: list[str], words: list[str]) -> Iterator[tuple[np.ndarray
 def upper_trees(words: DataFrame) -> dict[int, Box]:
     """For each length, how to deal its words out to cells of about ``CELL`` words.
 
-    Made from about ``SAMPLE`` words, drawn by their hashes, so the result stays small. Lengths that the sample lacks have few words, or very
+    Made from at most ``SAMPLE`` words, so the result stays small. Lengths that the sample lacks have few words, or very
     long ones; they stay in one cell each.
     """
     total = words.count()
-    drawn = F.pmod(F.xxhash64("word"), F.lit(max(total, 1))) < SAMPLE
-    sample = words.select("word").where(drawn & (F.length("word") <= SAMPLE_LENGTH)).collect()
+    order = F.xxhash64("word")
+    sample = words.select("word").where(F.length("word") <= SAMPLE_LENGTH).orderBy(order, "word").limit(SAMPLE).collect()
     by_length: dict[int, list[str]] = {}
     for row in sample:
         by_length.setdefault(len(row.word), []).append(row.word)
@@ -152,18 +152,18 @@ def dealt(words: DataFrame, trees: dict[int, Box]) -> DataFrame:
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while block := list(islice(batches, 64)):
-            batch = pa.Table.from_batches(block).combine_chunks().to_batches()[0]
-            lengths = np.array([len(w) for w in batch["word"].to_pylist()])
+            rows = pa.Table.from_batches(block).combine_chunks()
+            lengths = np.array([len(w) for w in rows["word"].to_pylist()])
             for length in np.unique(lengths):
-                own = batch.take(pa.array(np.flatnonzero(lengths == length)))
+                own = rows.take(np.flatnonzero(lengths == length))
                 points = letter_counts(letters(own["word"].to_pylist()))
                 for tree, gain, loss, asks in ((length, 0, 0, False), (length, 1, 1, True), (length - 1, 0, 1, True), (length + 1, 1, 0, True)):
-                    all_rows = np.arange(len(points))
+                    everything = np.arange(len(points))
                     box = shared.value.get(int(tree))
-                    for number, rows in [(b.number, r) for b, r in box.search(points, all_rows, gain, loss)] if box else [(0, all_rows)]:
-                        part = own.take(pa.array(rows))
-                        same = [pa.array(np.full(len(rows), v), t) for v, t in ((tree, pa.int32()), (number, pa.int32()), (asks, pa.bool_()))]
-                        yield pa.RecordBatch.from_arrays([*same, part["word"], part["n"]], ["tree", "cell", "asks", "word", "n"])
+                    for number, found in [(b.number, r) for b, r in box.search(points, everything, gain, loss)] if box else [(0, everything)]:
+                        part = own.take(found).combine_chunks()
+                        same = [pa.array(np.full(len(found), v), t) for v, t in ((tree, pa.int32()), (number, pa.int32()), (asks, pa.bool_()))]
+                        yield from pa.table([*same, part["word"], part["n"]], ["tree", "cell", "asks", "word", "n"]).to_batches()
 
     return words.select("word", "n").mapInArrow(each, "tree int, cell int, asks boolean, word string, n long")
 
