@@ -5,9 +5,8 @@ range (open-ended for 'follow' sources) and allow-lists for indexed
 arguments 1-3. The sources are exploded into one selector row per
 (source, contract, event) and equi-joined to the events on
 (chain_id, contract, event_name). The selector table grows with the number
-of sources, not with the events; it is broadcast only after its row count
-is checked, otherwise Spark plans a shuffle join and AQE splits hot
-contracts.
+of sources, not with the events. Adaptive execution broadcasts it if it is measured
+to be small enough, and else splits hot contracts of a shuffle join.
 """
 
 from __future__ import annotations
