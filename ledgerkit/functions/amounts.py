@@ -196,6 +196,12 @@ def is_positive(limbs: Limbs) -> Column:
     return (high >= 0) & (F.greatest(low, mid, high) > 0)
 
 
+def comparable(limbs: Limbs) -> Column:
+    """Summed limbs as a struct (h, m, l) that compares like the number."""
+    low, mid, high = _carry(limbs.low, limbs.mid, limbs.high)
+    return F.struct(high.alias("h"), mid.alias("m"), low.alias("l"))
+
+
 def limbs_to_text(limbs: Limbs) -> Column:
     """Exact signed integer text of summed limbs: no leading zeros, no '-0'.
 

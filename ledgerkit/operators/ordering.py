@@ -102,3 +102,21 @@ def with_running_max_before(df: DataFrame, group: str, order: list[Column], valu
     with_local = tagged.withColumn("_lmax", F.max(value).over(local))
     joined = with_local.join(offsets, ["_pid", group])
     return joined.withColumn(name, F.greatest("_off", "_lmax")).drop("_pid", "_local", "_off", "_lmax")
+
+
+def with_running_limbs(df: DataFrame, group: list[str], order: list[Column], names: list[str]) -> DataFrame:
+    """Replace the limbs of each name by their exact running sums within ``group``.
+
+    ``order`` is a total order inside a group. Work is split as in ``with_running_sum``; only groups
+    that a border between partitions divides need an offset, so there are fewer offsets than partitions.
+    """
+    tagged = _tag_sorted(df, [*map(F.col, group), *order])
+    totals = tagged.groupBy("_pid", *group).agg(*[c for n in names for c in limbs_of(n).sum().alias(f"_t{n}")])
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *group, F.count("*").over(earlier).alias("_parts"), *[
+        c for n in names for c in limbs_of(f"_t{n}").sum().over(earlier).alias(f"_o{n}")]).where("_parts > 0").drop("_parts")
+    local = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rest = [c for c in df.columns if c not in {f"{n}_{p}" for n in names for p in "hml"}]
+    summed = tagged.select("_pid", *rest, *[c for n in names for c in limbs_of(n).sum().over(local).alias(n)])
+    return summed.join(F.broadcast(offsets), ["_pid", *group], "left").select(
+        *rest, *[c for n in names for c in (limbs_of(n) + limbs_of(f"_o{n}").coalesce_zero()).alias(n)])

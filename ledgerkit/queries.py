@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.operators import (amount_views, balances, canonical, columns, counts, coverage, forks, gates, holders,
-                                 ingest, project_ingest as project_runs, release, selection, supply, topk, tracing)
+from ledgerkit.operators import (ageing, amount_views, balances, canonical, columns, counts, coverage, forks, gates, holders,
+                                 ingest, project_ingest as project_runs, release, rings, selection, supply, topk, tracing)
 from ledgerkit.plans import batch, models, projects
 from ledgerkit.session import apply_settings, scratch_path
 from ledgerkit.sources import catalog
@@ -164,6 +164,18 @@ def minted_token_trace(spark: SparkSession, folder: str) -> DataFrame:
     return tracing.minted_token_trace(t.transfer_logs, t.block_headers)
 
 
+def holding_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Per token and day of receipt: what its receivers still hold, oldest receipts spent first."""
+    t = _t(spark, folder)
+    return ageing.holding_age(t.transfer_logs, t.block_headers)
+
+
+def circular_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per token: rings of addresses among which it can go round, and what each member moves inside its ring."""
+    t = _t(spark, folder)
+    return rings.circular_flows(t.transfer_logs, t.block_headers)
+
+
 def wrap_net_supply(spark: SparkSession, folder: str) -> DataFrame:
     """Per wrapper: exact deposits, withdrawals and their difference."""
     return balances.wrap_net_supply(_t(spark, folder).wrap_logs)
