@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.operators import (ageing, amount_views, balances, canonical, columns, counts, coverage, forks, gates, holders,
+from ledgerkit.operators import (ageing, amount_views, balances, canonical, columns, counts, coverage, coverage_repair as repairs, forks, gates, holders,
                                  ingest, project_ingest as project_runs, release, rings, selection, supply, topk, tracing)
 from ledgerkit.plans import batch, models, projects
 from ledgerkit.session import apply_settings, scratch_path
@@ -164,6 +164,13 @@ def minted_token_trace(spark: SparkSession, folder: str) -> DataFrame:
     return tracing.minted_token_trace(t.transfer_logs, t.block_headers)
 
 
+def coverage_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Block ranges whose proof is missing, broken or outdated, ingested and proven again."""
+    t = _t(spark, folder)
+    return repairs.repair_coverage(t.event_sources, t.coverage_segments, selection.unified_events(t.transfer_logs, t.wrap_logs),
+                                   t.block_headers, scratch_path(spark, "coverage-repair"))
+
+
 def holding_age(spark: SparkSession, folder: str) -> DataFrame:
     """Per token and day of receipt: what its receivers still hold, oldest receipts spent first."""
     t = _t(spark, folder)
