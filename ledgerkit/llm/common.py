@@ -32,11 +32,17 @@ def learning_sample(docs: DataFrame, labelled: DataFrame, per_label: int, max_ch
     """Rows (text, label) to learn from: for each label ``per_label`` texts at most, always the same ones.
 
     ``labelled`` has columns doc_id and label. Only texts of 1 to ``max_chars``
-    characters are taken, whole, so the sample has a known size on the driver.
+    characters are taken, whole, so the sample has a known size on the driver. Repeated
+    rows count once; of different texts under one id the smallest is taken.
     """
-    usable = docs.where(F.length("text").between(1, max_chars)).select("doc_id")
+    usable = docs.where(F.length("text").between(1, max_chars))
+    known = stored(labelled.where("label is not null").select("doc_id", "label").distinct()
+                   .join(usable.select("doc_id"), "doc_id", "left_semi"))
+    # Hashes below a bound that follows from the label's size leave about twice the wanted number to be ranked.
+    sizes = known.groupBy("label").agg(F.count("*").alias("n"))
+    bound = (F.lit(2.0 * per_label + 100) / F.col("n") - 0.5) * 2.0 ** 64
+    few = known.join(sizes, "label").where(F.xxhash64("doc_id").cast("double") <= bound)
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.where("label is not null").join(usable, "doc_id").select("doc_id", "label")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label", "doc_id").collect()
-    return [(r.text, r.label) for r in sorted(rows, key=lambda r: (r.doc_id, r.text or ""))]
+    chosen = few.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).select("doc_id", "label")
+    rows = usable.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text")).collect()
+    return [(r.text, r.label) for r in sorted(rows, key=lambda r: (r.doc_id, r.text))]

@@ -6,6 +6,8 @@ takes time in proportion to the text, whatever it holds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,23 +74,48 @@ def _confirmed(kind: str, text: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it occurs there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _before_each(numbers: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array what ``merge`` makes of 0 and all numbers before it.
+
+    Whole blocks are merged first, so n numbers take n times the square root of n steps and no list is copied.
+    """
+    def in_blocks(all_numbers: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(all_numbers) + 1)).cast("int")
+
+        def block(i: Column) -> Column:
+            return F.floor(i / width).cast("int")
+
+        totals = F.transform(F.sequence(F.lit(0), block(F.size(all_numbers))), lambda b: F.aggregate(
+            F.slice(all_numbers, b * width + 1, width), F.lit(0), merge))
+        bases = _with(totals, lambda t: F.transform(t, lambda _, b: F.aggregate(F.slice(t, F.lit(1), b), F.lit(0), merge)))
+        return _with(bases, lambda base: F.transform(all_numbers, lambda _, i: F.aggregate(
+            F.slice(all_numbers, block(i) * width + 1, i % width), F.get(base, block(i)), merge)))
+
+    return _with(numbers, in_blocks)
+
+
 def _spans(text: Column, kind: str) -> Column:
     """Array of (kind, start, end, score) of one kind, by start; positions in code points, end exclusive."""
     found = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(int(kind in AHEAD)))
     between = F.split(text, PATTERNS[kind], -1)
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double,match:string>>")
-
-    def place(state, pair):
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["match"])
-        before = F.lower(F.substr(pair["gap"], F.greatest(F.length(pair["gap"]) - 39, F.lit(1))))
-        score = F.lit(SCORES[kind]) + F.when(before.rlike(rf"\b(?:{CONTEXT[kind]})"), 0.3).otherwise(0.0)
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
+
+    def taken(pair: Column) -> Column:
+        return F.length(pair["gap"]) + (F.lit(1) if kind in AHEAD else F.length(pair["match"]))
+
+    def place(pair: Column, before: Column) -> Column:
+        start = before + F.length(pair["gap"])
+        context = F.lower(F.substr(pair["gap"], F.greatest(F.length(pair["gap"]) - 39, F.lit(1))))
+        score = F.lit(SCORES[kind]) + F.when(context.rlike(rf"\b(?:{CONTEXT[kind]})"), 0.3).otherwise(0.0)
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(pair["match"])).alias("end"),
                         F.least(score, F.lit(1.0)).alias("score"), pair["match"].alias("match"))
-        return F.struct((start + 1 if kind in AHEAD else end).alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda s: s["spans"])
+    pairs = _with(found, lambda f: F.zip_with(F.slice(between, F.lit(1), F.size(f)), f, lambda g, m: F.struct(g.alias("gap"), m.alias("match"))))
+    placed = _with(pairs, lambda p: F.zip_with(p, _before_each(F.transform(p, taken), lambda a, b: a + b), place))
     kept = F.filter(placed, lambda s: _confirmed(kind, s["match"]) & (s["score"] >= 0.5))
     return F.when(text.rlike(HINTS[kind]), F.transform(kept, lambda s: s.dropFields("match"))).otherwise(
         F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>"))
@@ -104,16 +131,24 @@ def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; of overlapping spans the first stands for all."""
     order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind"))))
 
-    def step(state, s):
-        gap = F.substr(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        new = F.concat(state["out"], F.when(s["start"] >= state["at"], F.concat(gap, F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(""))
-        return F.struct(F.greatest(-s["back"], state["at"]).alias("at"), new.alias("out"))
+    def joined(ordered: Column, wide: Column) -> Column:
+        ends = F.transform(ordered, lambda s: -s["back"])
+        placed = F.zip_with(ordered, _before_each(ends, lambda a, b: F.greatest(a, b)), lambda s, at: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), at.alias("at")))
+        pieces = F.transform(F.filter(placed, lambda s: s["start"] >= s["at"]), lambda s: F.concat(
+            _cut(wide, s["at"], s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]")))
+        return F.concat(F.array_join(pieces, ""), _cut(wide, F.array_max(ends), F.octet_length(wide) / 4))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    cleaned = F.aggregate(order, start, step, lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1)))
+    cleaned = _with(order, lambda ordered: _with(F.encode(text, "UTF-32"), lambda wide: joined(ordered, wide)))
     return F.when(F.size(spans) > 0, cleaned).otherwise(text)
 
 
+def _cut(wide: Column, start: Column, end: Column) -> Column:
+    """Part of a text that is given with four bytes a character, so that no search for its start is needed."""
+    part = F.substr(wide, start * 4 + 1, ((end - start) * 4).cast("int"))
+    # Without a byte order mark in front, one that belongs to the text would be taken for it.
+    return F.decode(F.concat(F.unhex(F.lit("0000FEFF")), part), "UTF-32")
+
+
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by placeholders. Null texts and other columns stay as they are."""
     return docs.withColumn("text", redact(F.col("text"), find_personal_data(F.col("text"))))
