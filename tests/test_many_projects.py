@@ -42,3 +42,11 @@ def test_order_in_a_subquery_of_in_is_found(spark):
     rows.createOrReplaceTempView("amounts_made_up")
     text = "SELECT 1 WHERE '1' IN (SELECT value FROM amounts_made_up ORDER BY value LIMIT 1)"
     assert amount_order_violation(spark.sql(text)) == "value"
+
+
+def test_events_are_selected_once_for_all_projects(ctx, monkeypatch):
+    calls = []
+    select = batch.general_rows
+    monkeypatch.setattr(batch, "general_rows", lambda events: (calls.append(1), select(events))[1])
+    files = {f for n in range(12) for rows in ctx.datasets(f"p{n}").values() for f in rows.inputFiles()}
+    assert len(calls) == 1 and files and not any("transfer_logs" in f for f in files)
