@@ -50,3 +50,19 @@ def test_events_are_selected_once_for_all_projects(ctx, monkeypatch):
     monkeypatch.setattr(batch, "general_rows", lambda events: (calls.append(1), select(events))[1])
     files = {f for n in range(12) for rows in ctx.datasets(f"p{n}").values() for f in rows.inputFiles()}
     assert len(calls) == 1 and files and not any("transfer_logs" in f for f in files)
+
+
+def test_models_of_equal_names_stay_apart(ctx, workdir):
+    steps = [(r.project_id, r.item_id, r.status) for r in batch_report(ctx, f"{workdir}/b").orderBy("project_id", "seq").collect()]
+    assert steps == [(f"p{n}", *s) for n in sorted(range(12), key=str)
+                     for s in (("same", "materialised"), ("a", "ok"), ("b", "refused"))]
+    assert {r.status for r in materialise_report(ctx, f"{workdir}/m").collect()} == {"materialised"}
+    mints = ctx.spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/transfer_logs.parquet") \
+        .where(F.col("from_address") == "0x" + "0" * 40).count()
+    exported = {r.project_id: r.path for r in export_csv(ctx, f"{workdir}/c").where("item_id = 'a'").collect()}
+    written = {r.project_id: r.path for r in write_results(ctx, f"{workdir}/r").where("item_id = 'a'").collect()}
+    for n in range(12):
+        with open(exported[f"p{n}"]) as file:
+            assert file.read().split() == ["project,n", f"{n},{mints}"]
+        with open(written[f"p{n}"]) as file:
+            assert f'"rows": [[{n}, "{mints}"]]' in file.read()
