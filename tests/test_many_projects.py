@@ -66,3 +66,11 @@ def test_models_of_equal_names_stay_apart(ctx, workdir):
             assert file.read().split() == ["project,n", f"{n},{mints}"]
         with open(written[f"p{n}"]) as file:
             assert f'"rows": [[{n}, "{mints}"]]' in file.read()
+
+
+def test_a_broken_model_graph_leaves_its_own_models_to_the_guard(spark, ctx):
+    texts = [("p", "a", "model", "SELECT value FROM b", ["b"], None, []), ("p", "b", "model", "SELECT value FROM mint_1", [], None, []),
+             ("p", "c", "model", "SELECT 1 AS n", ["missing"], None, []), ("p", "q", "query", "SELECT value FROM a", [], None, [])]
+    sources, coverage, events = ctx._tables
+    broken = ProjectContext(spark, spark.createDataFrame(texts, SCHEMA), sources, coverage, events)
+    assert [r.verdict for r in order_guard_report(broken, "").collect()] == ["ok"]
