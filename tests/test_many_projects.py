@@ -68,6 +68,11 @@ def test_models_of_equal_names_stay_apart(ctx, workdir):
             assert f'"rows": [[{n}, "{mints}"]]' in file.read()
 
 
+def test_coverage_is_judged_once_for_all_releases(ctx, workdir):
+    assert {r.reason for r in build_releases(ctx, workdir).collect()} == {"b: refused"}
+    assert ctx.refusals._jdf.queryExecution().logical().getClass().getSimpleName() == "LogicalRDD"
+
+
 def test_a_broken_model_graph_leaves_its_own_models_to_the_guard(spark, ctx):
     texts = [("p", "a", "model", "SELECT value FROM b", ["b"], None, []), ("p", "b", "model", "SELECT value FROM mint_1", [], None, []),
              ("p", "c", "model", "SELECT 1 AS n", ["missing"], None, []), ("p", "q", "query", "SELECT value FROM a", [], None, [])]
