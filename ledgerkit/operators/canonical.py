@@ -78,15 +78,16 @@ def canonical_events(transfers: DataFrame, headers: DataFrame,
 
 
 def write_canonical_events(events: DataFrame, path: str, block_span: int = 100_000,
-                           mode: str = "overwrite", only_these_ranges: bool = False) -> None:
+                           mode: str = "overwrite", only_these_ranges: bool = False, in_ranges: bool = False) -> None:
     """Write clean events partitioned by chain and block range.
 
     Each block range of ``block_span`` blocks becomes one folder per chain, so
     block-range filters prune whole folders and per-range rewrites stay
     local. With ``only_these_ranges``, ranges without events here keep their files.
+    Events that come from such a table lie by range already; ``in_ranges`` writes them without moving them between tasks.
     """
-    (events.withColumn("block_range", F.floor(F.col("block_number") / block_span).cast("bigint"))
-     .hint("rebalance", "chain_id", "block_range")
+    ranged = events.withColumn("block_range", F.floor(F.col("block_number") / block_span).cast("bigint"))
+    ((ranged if in_ranges else ranged.hint("rebalance", "chain_id", "block_range"))
      .sortWithinPartitions("block_number")
      .write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_these_ranges else "static")
      .partitionBy("chain_id", "block_range").parquet(path))

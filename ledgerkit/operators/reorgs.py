@@ -37,14 +37,18 @@ def stored_events(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("chain_id", F.col("chain_id").cast("int"))
 
 
-def event_changes(stored: DataFrame, transfers: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What a repair changes in ``stored``, and the events of all blocks that may have been replaced, as they should be.
+def contested_blocks(headers: DataFrame) -> DataFrame:
+    """Blocks with several hashes: only they can have been replaced."""
+    block_hash = normalise_hex("block_hash")
+    return headers.groupBy(*BLOCK).agg(F.min(block_hash).alias("a"), F.max(block_hash).alias("b")).where("a <> b").select(*BLOCK)
+
+
+def event_changes(stored: DataFrame, transfers: DataFrame, headers: DataFrame, contested: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What a repair changes in ``stored``, and the events of all ``contested`` blocks, as they should be.
 
     A change is 'removed' if its event is only stored, 'added' if it is missing, and 'replaced' if it is stored
     under another block hash.
     """
-    contested = headers.groupBy(*BLOCK).agg(F.min(normalise_hex("block_hash")).alias("a"), F.max(normalise_hex("block_hash")).alias("b")) \
-        .where("a <> b").select(*BLOCK)
     right = hashed_events(transfers.join(contested, BLOCK, "left_semi"), latest_headers(headers.join(contested, BLOCK, "left_semi")))
     old = stored.join(contested, BLOCK, "left_semi").select(*EVENT_KEY, F.col("block_hash").alias("old_hash"))
     both = old.join(right.select(*EVENT_KEY, F.col("block_hash").alias("new_hash")), [*EVENT_KEY], "full")
@@ -59,18 +63,26 @@ def repair_events(path: str, transfers: DataFrame, headers: DataFrame, work: str
     ``block_span`` is the one that the table was written with. The changes, then the new contents of
     the ranges they touch, are written to ``work`` before the table is altered. A repair that was interrupted is finished by
     calling this again with the same ``work``; a new repair takes a new folder.
+
+    The few contested blocks are written first. Spark then knows their size and can bring them to the events,
+    instead of moving all events to find those of the blocks.
     """
     spark = transfers.sparkSession
     stored = stored_events(spark, path)
-    changes, right = event_changes(stored, transfers, headers)
+    if not path_exists(spark, f"{work}/contested/_SUCCESS"):
+        contested_blocks(headers).write.mode("overwrite").parquet(f"{work}/contested")
+    contested = spark.read.schema(headers.select(*BLOCK).schema).parquet(f"{work}/contested")
+    changes, right = event_changes(stored, transfers, headers, contested)
     if not path_exists(spark, f"{work}/changes/_SUCCESS"):
         changes.write.mode("overwrite").parquet(f"{work}/changes")
     changes = spark.read.schema(changes.schema).parquet(f"{work}/changes")
     touched = changes.select("chain_id", F.floor(F.col("block_number") / block_span).alias("block_range")).distinct()
     if not path_exists(spark, f"{work}/ranges/_SUCCESS"):
-        unchanged = stored.join(touched, RANGE, "left_semi").join(changes, [*EVENT_KEY], "left_anti").drop("block_range")
+        inside = stored.join(touched, RANGE, "left_semi").drop("block_range")
+        unchanged = inside.join(contested, BLOCK, "left_semi").join(changes, [*EVENT_KEY], "left_anti")
         brought = right.join(changes.where("action <> 'removed'"), [*EVENT_KEY], "left_semi")
-        write_canonical_events(unchanged.unionByName(brought), f"{work}/ranges", block_span)
+        rows = inside.join(contested, BLOCK, "left_anti").unionByName(unchanged.unionByName(brought).hint("rebalance"))
+        write_canonical_events(rows, f"{work}/ranges", block_span, in_ranges=True)
     _replace_ranges(spark, path, f"{work}/ranges", stored.drop("block_range"), touched, block_span)
     return changes
 
@@ -79,7 +91,7 @@ def _replace_ranges(spark: SparkSession, path: str, ranges: str, stored: DataFra
     """Put the ranges written at ``ranges`` in the place of the table's own; ranges that lost all events become empty."""
     filled = spark.read.schema(stored.withColumn("block_range", F.lit(0).cast("long")).schema).parquet(ranges)
     if not filled.isEmpty():
-        write_canonical_events(filled.drop("block_range"), path, block_span, only_these_ranges=True)
+        write_canonical_events(filled.drop("block_range"), path, block_span, only_these_ranges=True, in_ranges=True)
     for emptied in touched.join(filled.select(*RANGE).distinct(), RANGE, "left_anti").toLocalIterator():
         stored.limit(0).drop("chain_id").write.mode("overwrite").parquet(
             f"{path}/chain_id={emptied['chain_id']}/block_range={emptied['block_range']}")

@@ -72,3 +72,21 @@ def test_interrupted_repair_is_finished(spark, tables, workdir, monkeypatch):
     assert reorgs.stored_events(spark, path).where("block_hash = '0xb2'").count() == 0
     assert changes(reorgs.repair_events(path, transfers, headers, f"{workdir}/one", SPAN)) == WANT
     assert reorgs.stored_events(spark, path).where("block_hash = '0xb2'").count() == 2
+
+
+def test_repair_moves_only_events_of_contested_blocks(spark, tables, workdir, monkeypatch):
+    transfers, first, headers = tables
+    path = f"{workdir}/events"
+    write_canonical_events(reorgs.hashed_events(transfers, first), path, SPAN)
+    compare, plans = reorgs.event_changes, []
+
+    def watch(*args):
+        found, right = compare(*args)
+        plans.append(right._jdf.queryExecution().executedPlan().toString())
+        return found, right
+
+    monkeypatch.setattr(reorgs, "event_changes", watch)
+    assert changes(reorgs.repair_events(path, transfers, headers, f"{workdir}/one", SPAN)) == WANT
+    lookups = [line for line in plans[0].splitlines() if "LeftSemi" in line]
+    assert lookups and all("BroadcastHashJoin" in line for line in lookups)
+    assert sorted(r.block_number for r in spark.read.parquet(f"{workdir}/one/contested").collect()) == [2, 25, 35]
