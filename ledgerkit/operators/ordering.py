@@ -109,13 +109,17 @@ def with_running_limbs(df: DataFrame, group: list[str], order: list[Column], nam
 
     ``order`` is a total order inside a group. Work is split as in ``with_running_sum``; only groups
     that a border between partitions divides need an offset, so there are fewer offsets than partitions.
+    Such a group goes on in the first row of a partition, so only the groups of first rows are summed for it.
+    Once sorted, rows keep their order by their place alone; columns of ``order`` that nobody reads later are not moved again.
     """
     tagged = _tag_sorted(df, [*map(F.col, group), *order])
-    totals = tagged.groupBy("_pid", *group).agg(*[c for n in names for c in limbs_of(n).sum().alias(f"_t{n}")])
+    divided = F.broadcast(tagged.where("_local = 0").select(*group).distinct())
+    totals = tagged.join(divided, group, "left_semi").groupBy("_pid", *group).agg(
+        *[c for n in names for c in limbs_of(n).sum().alias(f"_t{n}")])
     earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *group, F.count("*").over(earlier).alias("_parts"), *[
         c for n in names for c in limbs_of(f"_t{n}").sum().over(earlier).alias(f"_o{n}")]).where("_parts > 0").drop("_parts")
-    local = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = Window.partitionBy("_pid", *group).orderBy("_local").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rest = [c for c in df.columns if c not in {f"{n}_{p}" for n in names for p in "hml"}]
     summed = tagged.select("_pid", *rest, *[c for n in names for c in limbs_of(n).sum().over(local).alias(n)])
     return summed.join(F.broadcast(offsets), ["_pid", *group], "left").select(
