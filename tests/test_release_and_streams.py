@@ -198,6 +198,15 @@ def test_files_that_arrive_between_restarts_are_not_lost(spark, sf001, workdir):
     assert both == run("fresh")
 
 
+def test_a_staged_range_has_one_file_however_many_tasks_read_it(spark, sf001, workdir):
+    spark.read.parquet(f"{sf001}/transfer_logs.parquet").repartition(6).write.parquet(f"{workdir}/in")
+    sources = spark.read.parquet(f"{sf001}/event_sources.parquet").where("end_mode = 'pinned'")
+    streams.stage_selected_events(spark, sources, f"{workdir}/in", f"{sf001}/wrap_logs.parquet", f"{workdir}/stage",
+                                  f"{workdir}/ck", by_job=True)
+    files = spark.read.parquet(f"{workdir}/stage").inputFiles()
+    assert files and len(files) == len({os.path.dirname(f) for f in files})
+
+
 def test_register_snapshots_reads_in_place(spark, sf001):
     from ledgerkit.sources.tables import register_snapshots
     names = register_snapshots(spark, {"snap_wraps": f"{sf001}/wrap_logs.parquet"})
