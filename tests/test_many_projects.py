@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerkit.operators.selection import unified_events
-from ledgerkit.plans import batch
+from ledgerkit.plans import admission, batch
 from ledgerkit.plans.admission import amount_order_violation, with_amount_metadata
 from ledgerkit.plans.projects import (ProjectContext, admission_report, batch_report, build_releases, export_csv,
                                       materialise_report, order_guard_report, write_results)
@@ -37,6 +37,14 @@ def test_policies_need_no_events(ctx, monkeypatch):
     assert verdicts == {(f"p{n}", q): v for n in range(12) for q, v in (("a", ("ok", None)), ("b", ("refused", "value")))}
 
 
+def test_only_plans_with_subqueries_are_searched_for_them(spark, monkeypatch):
+    calls, read = [], admission._seq
+    monkeypatch.setattr(admission, "_seq", lambda s: (calls.append(1), read(s))[1])
+    assert admission.admit(spark, "SELECT a FROM t WHERE a > 1", {"t"}).admitted
+    assert len(calls) == 4  # what lies below each of three nodes, and the relation's name
+    assert admission.admit(spark, "SELECT 1 FROM t WHERE 1 IN (SELECT a FROM x)", {"t"}).detail == "x"
+
+
 def test_order_in_a_subquery_of_in_is_found(spark):
     rows = with_amount_metadata(spark.createDataFrame([("1",)], "value string"), AMOUNT)
     rows.createOrReplaceTempView("amounts_made_up")
