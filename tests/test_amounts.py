@@ -112,3 +112,14 @@ def test_jdbc_options_are_partitioned_and_exact():
     opts = jdbc_options("jdbc:postgresql://db/x", "transfers", 100, 199, 4)
     assert (opts["partitionColumn"], opts["lowerBound"], opts["upperBound"]) == ("block_number", "100", "200")
     assert "value STRING" in opts["customSchema"]
+
+
+def test_digits_alone_get_their_sort_keys_all_at_once(monkeypatch):
+    import pyarrow as pa
+    from ledgerkit.functions import sql
+    texts = ["7", "007", "0", "", None, "x", "-5", "-0", " 12 ", "9" * 78, "00" + "9" * 78, "١٢"]
+    one_by_one = [sql.key_of(t) for t in texts]
+    single, key_of = [], sql.key_of
+    monkeypatch.setattr(sql, "key_of", lambda t: (single.append(t), key_of(t))[1])
+    assert sql.keys_of(pa.array(texts, pa.string())).to_pylist() == one_by_one
+    assert single == ["", None, "x", "-5", "-0", " 12 ", "١٢"]
