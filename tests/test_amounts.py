@@ -123,3 +123,10 @@ def test_digits_alone_get_their_sort_keys_all_at_once(monkeypatch):
     monkeypatch.setattr(sql, "key_of", lambda t: (single.append(t), key_of(t))[1])
     assert sql.keys_of(pa.array(texts, pa.string())).to_pylist() == one_by_one
     assert single == ["", None, "x", "-5", "-0", " 12 ", "١٢"]
+
+
+def test_hex_of_plain_letters_is_lowered_without_translate(spark):
+    from ledgerkit.functions.hexutil import normalise_hex
+    rows = spark.createDataFrame([("0xAB",), ("ÀBK",), (None,)], "h string")
+    assert [r.h for r in rows.select(normalise_hex("h").alias("h")).collect()] == ["0xab", "ÀbK", None]
+    assert "lower(" in rows.select(normalise_hex("h"))._jdf.queryExecution().analyzed().toString()
