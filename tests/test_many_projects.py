@@ -87,3 +87,10 @@ def test_a_broken_model_graph_leaves_its_own_models_to_the_guard(spark, ctx):
     sources, coverage, events = ctx._tables
     broken = ProjectContext(spark, spark.createDataFrame(texts, SCHEMA), sources, coverage, events)
     assert [r.verdict for r in order_guard_report(broken, "").collect()] == ["ok"]
+
+
+
+def test_events_are_not_shuffled_to_few_sources(ctx):
+    rows = batch.project_dataset_rows(*ctx._tables)
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
