@@ -89,6 +89,23 @@ def test_a_broken_model_graph_leaves_its_own_models_to_the_guard(spark, ctx):
     assert [r.verdict for r in order_guard_report(broken, "").collect()] == ["ok"]
 
 
+def test_a_project_reads_its_own_folders_alone(spark, ctx, sf001):
+    sources, coverage, events = ctx._tables
+    texts, wanted = [], {}
+    for r in sources.select("project_id", "source_id").collect():
+        name = batch.dataset_name(r.source_id)
+        wanted[r.project_id] = wanted.get(r.project_id, set()) | {name}
+        texts.append((r.project_id, name, "query", f"SELECT count(*) AS n FROM {name}", [], None, []))
+    own = ProjectContext(spark, spark.createDataFrame(texts, SCHEMA), sources, coverage, events)
+    rows = batch.project_dataset_rows(sources, coverage, events).groupBy("project_id", "dataset").count().collect()
+    counts = {(r.project_id, r.dataset): r["count"] for r in rows}
+    folders = []
+    for pid, names in wanted.items():
+        for name, df in own.datasets(pid).items():
+            assert df.count() == counts.get((pid, name), 0)
+            folders += {os.path.dirname(f) for f in df.inputFiles()}
+    assert counts and len(folders) == len(set(folders)) == len(counts)
+
 
 def test_events_are_not_shuffled_to_few_sources(ctx):
     rows = batch.project_dataset_rows(*ctx._tables)
