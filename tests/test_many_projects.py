@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerkit.operators.coverage import first_refusals
 from ledgerkit.operators.selection import unified_events
 from ledgerkit.plans import admission, batch
 from ledgerkit.plans.admission import amount_order_violation, with_amount_metadata
@@ -111,3 +112,9 @@ def test_events_are_not_shuffled_to_few_sources(ctx):
     rows = batch.project_dataset_rows(*ctx._tables)
     plan = rows._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_first_refusals_name_one_source_of_each_project(spark):
+    rows = [("a", "a.2", "truncated"), ("a", "a.1", "not_indexed"), ("b", "b.1", "truncated")]
+    first = first_refusals(spark.createDataFrame(rows, "project_id string, source_id string, reason string"))
+    assert {p: (r.source_id, r.reason) for p, r in first.items()} == {"a": ("a.1", "not_indexed"), "b": ("b.1", "truncated")}
