@@ -125,8 +125,8 @@ def test_digits_alone_get_their_sort_keys_all_at_once(monkeypatch):
     assert single == ["", None, "x", "-5", "-0", " 12 ", "١٢"]
 
 
-def test_hex_of_plain_letters_is_lowered_without_translate(spark):
+def test_only_hex_with_capitals_is_translated(spark):
     from ledgerkit.functions.hexutil import normalise_hex
     rows = spark.createDataFrame([("0xAB",), ("ÀBK",), (None,)], "h string")
     assert [r.h for r in rows.select(normalise_hex("h").alias("h")).collect()] == ["0xab", "ÀbK", None]
-    assert "lower(" in rows.select(normalise_hex("h"))._jdf.queryExecution().analyzed().toString()
+    assert "CASE WHEN RLIKE(h, [A-Z]) THEN translate(" in rows.select(normalise_hex("h")).columns[0]
