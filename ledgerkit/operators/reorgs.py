@@ -57,6 +57,13 @@ def event_changes(stored: DataFrame, transfers: DataFrame, headers: DataFrame, c
     return both.withColumn("action", action).where("action is not null").select(*CHANGE_COLUMNS), right
 
 
+def _kept(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` as written to ``path``, now or by an earlier call."""
+    if not path_exists(rows.sparkSession, f"{path}/_SUCCESS"):
+        rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def repair_events(path: str, transfers: DataFrame, headers: DataFrame, work: str, block_span: int = 100_000) -> DataFrame:
     """Bring the event table at ``path`` in line with the latest headers; returns the changes.
 
@@ -65,33 +72,40 @@ def repair_events(path: str, transfers: DataFrame, headers: DataFrame, work: str
     calling this again with the same ``work``; a new repair takes a new folder.
 
     The few contested blocks are written first. Spark then knows their size and can bring them to the events,
-    instead of moving all events to find those of the blocks.
+    instead of moving all events to find those of the blocks. What each table has of these blocks is written next,
+    so that comparing and repairing them reads no whole table again.
     """
     spark = transfers.sparkSession
     stored = stored_events(spark, path)
-    if not path_exists(spark, f"{work}/contested/_SUCCESS"):
-        contested_blocks(headers).write.mode("overwrite").parquet(f"{work}/contested")
-    contested = spark.read.schema(headers.select(*BLOCK).schema).parquet(f"{work}/contested")
-    changes, right = event_changes(stored, transfers, headers, contested)
-    if not path_exists(spark, f"{work}/changes/_SUCCESS"):
-        changes.write.mode("overwrite").parquet(f"{work}/changes")
-    changes = spark.read.schema(changes.schema).parquet(f"{work}/changes")
+    contested = _kept(contested_blocks(headers), f"{work}/contested")
+
+    def disputed(table: DataFrame, name: str) -> DataFrame:
+        return _kept(table.join(contested, BLOCK, "left_semi").hint("rebalance"), f"{work}/{name}")
+
+    old = disputed(stored, "stored")
+    changes, right = event_changes(old, disputed(transfers.select(*CANONICAL_COLUMNS, "block_hash"), "transfers"),
+                                   disputed(headers, "headers"), contested)
+    changes = _kept(changes, f"{work}/changes")
     touched = changes.select("chain_id", F.floor(F.col("block_number") / block_span).alias("block_range")).distinct()
     if not path_exists(spark, f"{work}/ranges/_SUCCESS"):
-        inside = stored.join(touched, RANGE, "left_semi").drop("block_range")
-        unchanged = inside.join(contested, BLOCK, "left_semi").join(changes, [*EVENT_KEY], "left_anti")
+        unchanged = old.join(touched, RANGE, "left_semi").join(changes, [*EVENT_KEY], "left_anti")
         brought = right.join(changes.where("action <> 'removed'"), [*EVENT_KEY], "left_semi")
-        rows = inside.join(contested, BLOCK, "left_anti").unionByName(unchanged.unionByName(brought).hint("rebalance"))
+        settled = stored.join(touched, RANGE, "left_semi").join(contested, BLOCK, "left_anti").drop("block_range")
+        rows = settled.unionByName(unchanged.drop("block_range").unionByName(brought).hint("rebalance"))
         write_canonical_events(rows, f"{work}/ranges", block_span, in_ranges=True)
     _replace_ranges(spark, path, f"{work}/ranges", stored.drop("block_range"), touched, block_span)
     return changes
 
 
 def _replace_ranges(spark: SparkSession, path: str, ranges: str, stored: DataFrame, touched: DataFrame, block_span: int) -> None:
-    """Put the ranges written at ``ranges`` in the place of the table's own; ranges that lost all events become empty."""
-    filled = spark.read.schema(stored.withColumn("block_range", F.lit(0).cast("long")).schema).parquet(ranges)
-    if not filled.isEmpty():
-        write_canonical_events(filled.drop("block_range"), path, block_span, only_these_ranges=True, in_ranges=True)
-    for emptied in touched.join(filled.select(*RANGE).distinct(), RANGE, "left_anti").toLocalIterator():
-        stored.limit(0).drop("chain_id").write.mode("overwrite").parquet(
-            f"{path}/chain_id={emptied['chain_id']}/block_range={emptied['block_range']}")
+    """Put the ranges written at ``ranges`` in the place of the table's own; ranges that lost all events become empty.
+
+    A range has a folder at ``ranges`` if it has events, so none are read to tell.
+    """
+    folders = [f"chain_id={r['chain_id']}/block_range={r['block_range']}" for r in touched.toLocalIterator()]
+    emptied = [f for f in folders if not path_exists(spark, f"{ranges}/{f}")]
+    if len(emptied) < len(folders):
+        filled = spark.read.schema(stored.schema).parquet(ranges)
+        write_canonical_events(filled, path, block_span, only_these_ranges=True, in_ranges=True)
+    for folder in emptied:
+        stored.limit(0).drop("chain_id").write.mode("overwrite").parquet(f"{path}/{folder}")

@@ -90,3 +90,31 @@ def test_repair_moves_only_events_of_contested_blocks(spark, tables, workdir, mo
     lookups = [line for line in plans[0].splitlines() if "LeftSemi" in line]
     assert lookups and all("BroadcastHashJoin" in line for line in lookups)
     assert sorted(r.block_number for r in spark.read.parquet(f"{workdir}/one/contested").collect()) == [2, 25, 35]
+
+
+def test_repair_reads_each_table_once_for_contested_blocks(spark, tables, workdir, monkeypatch):
+    transfers, first, headers = tables
+    path = f"{workdir}/events"
+    write_canonical_events(reorgs.hashed_events(transfers, first), path, SPAN)
+    transfers.write.parquet(f"{workdir}/transfers")
+    compare, sources = reorgs.event_changes, []
+
+    def watch(*args):
+        found, right = compare(*args)
+        sources.extend([*found.inputFiles(), *right.inputFiles()])
+        return found, right
+
+    monkeypatch.setattr(reorgs, "event_changes", watch)
+    assert changes(reorgs.repair_events(path, spark.read.parquet(f"{workdir}/transfers"), headers, f"{workdir}/one", SPAN)) == WANT
+    assert sources and all(f"{workdir}/one/" in file for file in sources)
+
+
+def test_repair_leaves_events_without_a_whole_key_as_they_are(spark, tables, workdir):
+    transfers, first, headers = tables
+    path = f"{workdir}/events"
+    # A row made up for this test: its log index is missing, so it can't be told which stored event it is.
+    unkeyed = spark.createDataFrame([(*transfer(11, 2, "0xb2")[:11], None, 1)], TRANSFERS)
+    write_canonical_events(reorgs.hashed_events(transfers.union(unkeyed), headers), path, SPAN)
+    found = changes(reorgs.repair_events(path, transfers.union(unkeyed), headers, f"{workdir}/one", SPAN))
+    assert found == [("0xt11", "added", None, "0xb2"), ("0xt11", "removed", "0xb2", None)]
+    assert reorgs.stored_events(spark, path).where("tx_hash = '0xt11'").count() == 1
