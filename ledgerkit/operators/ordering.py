@@ -124,3 +124,18 @@ def with_running_limbs(df: DataFrame, group: list[str], order: list[Column], nam
     summed = tagged.select("_pid", *rest, *[c for n in names for c in limbs_of(n).sum().over(local).alias(n)])
     return summed.join(F.broadcast(offsets), ["_pid", *group], "left").select(
         *rest, *[c for n in names for c in (limbs_of(n) + limbs_of(f"_o{n}").coalesce_zero()).alias(n)])
+
+
+def by_group_size(df: DataFrame, group: list[str], least: int = 100_000) -> tuple[DataFrame, DataFrame]:
+    """Rows of groups that one task can take as a whole, and rows of larger ones.
+
+    A group is large if it has more rows than an average shuffle partition, and more than ``least``. Groups are counted
+    by hash, several in one count, so hardly anything is moved for it; a small group that shares its count
+    with a large one only goes the same way. ``df`` is read several times.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.xxhash64(*group), F.lit(100 * partitions))
+    many = F.when(F.col("count") > least, F.struct("share", "count"))
+    found = df.groupBy(share.alias("share")).count().agg(F.sum("count").alias("rows"), F.collect_list(many).alias("many")).first()
+    large = share.isin([s for s, n in found["many"] if n * partitions > found["rows"]])
+    return df.where(~large), df.where(large)

@@ -87,3 +87,30 @@ def test_no_transfers(spark):
     transfers, headers = spark.createDataFrame([], TRANSFERS), spark.createDataFrame([(1, "0xh", "", START, 1, START)], HEADERS)
     assert ageing.holding_age(transfers, headers).count() == 0
     assert rings.circular_flows(transfers, headers).count() == 0
+
+
+def test_addresses_spread_over_tasks_spend_alike(tables, monkeypatch):
+    rows, transfers, headers = tables
+    spark, divide, parts = transfers.sparkSession, ageing.by_group_size, []
+    monkeypatch.setattr(ageing, "by_group_size", lambda *args: parts.extend(divide(*args)) or parts)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")  # an average partition has fewer transfers than some addresses
+    try:
+        assert sorted(map(tuple, ageing.holding_age(transfers, headers, divided_from=1).collect())) == left_by_day(rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert all(part.count() for part in parts)
+
+
+def test_transfers_are_moved_to_their_addresses_once_and_without_hashes(tables):
+    _, transfers, headers = tables
+    plan = ageing.holding_age(transfers, headers)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1 and "tx_hash" not in plan
+
+
+def test_transfers_without_a_token_are_left_out(spark):
+    # Rows made up for this test: real transfers name their contract.
+    rows = [(i, token, ZERO_ADDRESS, "0x1", "5", f"0xt{i}", 1, START, "0xa1", "n", 0, "0", 1) for i, token in enumerate(["0xAA", None])]
+    headers = spark.createDataFrame([(1, "0xa1", "0x", START, 1, START)], HEADERS)
+    got = ageing.holding_age(spark.createDataFrame(rows, TRANSFERS), headers).collect()
+    assert [tuple(r) for r in got] == [(1, "0xaa", START.strftime("%Y-%m-%d"), "5", 1, 1)]
