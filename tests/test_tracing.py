@@ -96,3 +96,18 @@ def test_no_transfers_leave_no_trace(tables):
     _, transfers, headers = tables
     assert tracing.minted_token_trace(transfers.limit(0), headers).count() == 0
     assert holders.holder_history(transfers.limit(0), headers).count() == 0
+
+
+def test_addresses_summed_up_in_several_tasks_have_the_same_history(tables, monkeypatch):
+    _, transfers, headers = tables
+    usual_way = holders.holder_history(transfers, headers)
+    assert usual_way._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 1
+    spark, divide, parts = transfers.sparkSession, holders.by_group_size, []
+    monkeypatch.setattr(holders, "by_group_size", lambda *args: parts.extend(divide(*args)) or parts)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")  # an average partition has fewer transfers than some addresses
+    try:
+        got = holders.holder_history(transfers, headers, divided_from=1).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert sorted(got) == sorted(usual_way.collect()) and all(part.count() for part in parts)
